@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from polarlens.functions.text import lower_per_char
+
 # The 23 hashtag selection terms, lower case, in their natural order.
 SELECTION_TERMS: tuple[str, ...] = (
     "deepstatevirus",
@@ -117,13 +119,13 @@ def contains_any(value: Column, terms) -> Column:
 
     NULL values give NULL, which every filter treats as false.
     """
-    lowered = F.lower(value)
+    lowered = lower_per_char(value)
     return reduce(lambda a, b: a | b, [lowered.contains(F.lit(t.lower())) for t in terms])
 
 
 def topic_of(value: Column, rules=TOPIC_RULES) -> Column:
     """Topic id of the first rule whose term occurs in the value, else NULL."""
-    lowered = F.lower(value)
+    lowered = lower_per_char(value)
     expr = None
     for topic, terms in rules:
         cond = reduce(lambda a, b: a | b, [lowered.contains(F.lit(t.lower())) for t in terms])

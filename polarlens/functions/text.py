@@ -66,6 +66,16 @@ MENTION_PATTERN = "(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)"
 RETWEET_PATTERN = "^RT @([A-Za-z0-9_]*)"
 
 
+def lower_per_char(text: Column) -> Column:
+    """Lower-case each character on its own (Unicode simple case mapping).
+
+    Java's full mapping turns U+0130 into two characters and picks a final
+    sigma by context; mapping those two letters first leaves every other
+    character to ``lower``, which then agrees with the per-character rule.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "I\u03c3"))
+
+
 def remove_emoji(text: Column) -> Column:
     return F.regexp_replace(text, EMOJI_PATTERN, "")
 
@@ -97,7 +107,7 @@ def tokens(text: Column) -> Column:
 
 def is_upper(token: Column) -> Column:
     """True when the token has a cased letter and no lower-case one."""
-    return (F.upper(token) == token) & (F.lower(token) != token)
+    return (F.upper(token) == token) & (lower_per_char(token) != token)
 
 
 def is_retweet(content: Column) -> Column:
@@ -107,15 +117,13 @@ def is_retweet(content: Column) -> Column:
 
 def retweeted_handle(content: Column) -> Column:
     """Lower-cased handle after a leading 'RT @', NULL when there is none."""
-    handle = F.lower(F.regexp_extract(content, RETWEET_PATTERN, 1))
+    handle = lower_per_char(F.regexp_extract(content, RETWEET_PATTERN, 1))
     return F.when(is_retweet(content) & (handle != F.lit("")), handle)
 
 
 def mentions(content: Column) -> Column:
     """Array of lower-cased handles of every mention in the text."""
-    return F.transform(
-        F.regexp_extract_all(content, F.lit(MENTION_PATTERN), 2), lambda h: F.lower(h)
-    )
+    return F.transform(F.regexp_extract_all(content, F.lit(MENTION_PATTERN), 2), lower_per_char)
 
 
 def whitespace_normalised(text: Column) -> Column:

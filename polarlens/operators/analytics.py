@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from polarlens.functions.calendar import calendar_year, iso_week
 from polarlens.functions.rules import EXTREME_THRESHOLD
-from polarlens.functions.text import clean_text, is_retweet, mentions, retweeted_handle, tokens
+from polarlens.functions.text import clean_text, is_retweet, lower_per_char, mentions, retweeted_handle, tokens
 from polarlens.operators.reports import top_k
 from polarlens.operators.topics import is_extreme, linked_tweets
 from polarlens.operators.weekly import with_week
@@ -461,7 +461,7 @@ def top_tokens_per_topic(scored: DataFrame, links: DataFrame, lexicon: DataFrame
         .select(
             "conspiracy_id",
             "tweet_id",
-            F.explode(F.transform(tokens(clean_text(F.col("content"))), F.lower)).alias("token"),
+            F.explode(F.transform(tokens(clean_text(F.col("content"))), lower_per_char)).alias("token"),
         )
         .join(words, "token", "left_semi")
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polarlens.functions.rules import SELECTION_TERMS, TOPIC_RULES, contains_any, topic_of
-from polarlens.functions.text import WHITESPACE_PATTERN
+from polarlens.functions.text import WHITESPACE_PATTERN, lower_per_char
 
 _OUTER_BLANKS = "^" + WHITESPACE_PATTERN + "|" + WHITESPACE_PATTERN + "$"
 
 
 def variant_key(value):
     """Value without outer white space, lower-cased per character."""
-    return F.lower(F.regexp_replace(value, _OUTER_BLANKS, ""))
+    return lower_per_char(F.regexp_replace(value, _OUTER_BLANKS, ""))
 
 
 def hashtag_variants(hashtags: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def rule_term_hits(tweets: DataFrame, tweet_hashtags: DataFrame, hashtags: DataF
     spark = hashtags.sparkSession
     terms = [("selection", t, None) for t in selection]
     terms += [("classification", t, topic) for topic, ts in rules for t in ts]
-    lowered = F.lower(F.col("value"))
+    lowered = lower_per_char(F.col("value"))
     hit_structs = F.array(
         *[
             F.when(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polarlens.functions.text import WHITESPACE_PATTERN
+from polarlens.functions.text import WHITESPACE_PATTERN, lower_per_char
 
 LEXICON_RULES = (
     "not_lower_case",
@@ -32,7 +32,7 @@ def lexicon_problems(lexicon: DataFrame) -> DataFrame:
         + F.when(F.col("negates"), 1).otherwise(0)
     )
     checks = [
-        token != F.lower(token),
+        token != lower_per_char(token),
         (token == F.lit("")) | token.rlike(WHITESPACE_PATTERN),
         F.count(F.lit(1)).over(Window.partitionBy("token")) > 1,
         (valence < -4) | (valence > 4) | F.isnan(valence),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polarlens.functions.sizing import broadcast_if_small
-from polarlens.functions.text import clean_text, is_upper, tokens
+from polarlens.functions.text import clean_text, is_upper, lower_per_char, tokens
 
 # Constants of the scoring rules.
 CAPS_BOOST = Decimal("0.733")
@@ -112,7 +112,7 @@ def score_sentiment(
         "_null",
         "_tok",
         "_e",
-        F.transform("_tok", F.lower).alias("_low"),
+        F.transform("_tok", lower_per_char).alias("_low"),
         F.size("_tok").alias("_n"),
         (F.exists("_tok", is_upper) & ~F.forall("_tok", is_upper)).alias("_capdiff"),
     ).withColumn("_but", F.array_position("_low", CONTRAST_WORD).cast("int"))
