@@ -95,24 +95,22 @@ def sentiment_ctes(source: str, name: str = "sentiment") -> str:
   LEFT JOIN lexicon m2 ON m2.token = r.w2
   LEFT JOIN lexicon m3 ON m3.token = r.w3)""",
         f"""{name}_v1 AS (
-  SELECT *, CASE WHEN capdiff AND upper(raw) = raw AND lower(raw) <> raw
-            THEN CAST(CASE WHEN v0 > 0 THEN v0 + 0.733 ELSE v0 - 0.733 END AS DECIMAL(18,12))
-            ELSE v0 END AS v1
+  SELECT *, CAST(v0 + sign(v0) * CASE WHEN capdiff AND upper(raw) = raw AND lower(raw) <> raw
+                                      THEN 0.733 ELSE 0 END AS DECIMAL(18,12)) AS v1
   FROM {name}_v0)""",
     ]
     prev = "v1"
+    # Each step names the value before it at most twice, so inlined steps stay small.
     for k, factor in ((1, "1"), (2, "0.95"), (3, "0.9")):
         b = f"CAST(CAST(coalesce(b{k}, 0) AS DECIMAL(18,12)) * {factor} AS DECIMAL(18,12))"
         steps.append(
             f"""{name}_b{k} AS (
-  SELECT *, CASE WHEN {b} <> 0 THEN CAST(CASE WHEN {prev} > 0 THEN {prev} + {b}
-                                         WHEN {prev} < 0 THEN {prev} - {b} ELSE {prev} END AS DECIMAL(18,12))
-            ELSE {prev} END AS vb{k}
+  SELECT *, CAST({prev} + sign({prev}) * {b} AS DECIMAL(18,12)) AS vb{k}
   FROM {steps[-1].split(' AS (')[0]})"""
         )
         steps.append(
             f"""{name}_n{k} AS (
-  SELECT *, CASE WHEN coalesce(n{k}, false) THEN CAST(vb{k} * -0.74 AS DECIMAL(18,12)) ELSE vb{k} END AS vn{k}
+  SELECT *, CAST(vb{k} * CASE WHEN coalesce(n{k}, false) THEN -0.74 ELSE 1 END AS DECIMAL(18,12)) AS vn{k}
   FROM {name}_b{k})"""
         )
         prev = f"vn{k}"
@@ -120,9 +118,8 @@ def sentiment_ctes(source: str, name: str = "sentiment") -> str:
         f"""{name}_sums AS (
   SELECT id, sum(v) AS s, sum(CASE WHEN v > 0 THEN v + 1 END) AS p,
          sum(CASE WHEN v < 0 THEN 1 - v END) AS ng, count(CASE WHEN v <> 0 THEN 1 END) AS nz
-  FROM (SELECT id, CASE WHEN but > 0 AND i < but THEN CAST(vn3 * 0.5 AS DECIMAL(18,12))
-                        WHEN but > 0 AND i > but THEN CAST(vn3 * 1.5 AS DECIMAL(18,12))
-                        ELSE vn3 END AS v
+  FROM (SELECT id, CAST(vn3 * CASE WHEN but > 0 AND i < but THEN 0.5
+                                    WHEN but > 0 AND i > but THEN 1.5 ELSE 1 END AS DECIMAL(18,12)) AS v
         FROM {name}_n3)
   GROUP BY id)"""
     )
