@@ -22,3 +22,16 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if its row count is proven small."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than cores.
+
+    Large inputs already arrive in many file splits and pass through
+    untouched; a small input read from a few row groups is spread so that
+    CPU-heavy per-row work (regular expressions over text) uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -46,6 +46,13 @@ _PIECE = "[" + EMOJI_CODE_POINTS + EMOJI_COMPONENTS + "]"
 # emoji pieces, possibly joined into one sequence by U+200D.
 EMOJI_PATTERN = "[#*0-9]\\x{FE0F}?\\x{20E3}|" + _PIECE + "+(?:\\x{200D}" + _PIECE + "+)*"
 
+# Runs of characters that can never start or belong to an emoji: ASCII other
+# than '#', '*' and digits, letters of any script, and separators.  Matching
+# them first (and writing them back) lets the engine skip ordinary text
+# without testing every emoji range at each character.
+_PLAIN_RUN = "([\\x00-\\x22\\x24-\\x29\\x2B-\\x2F\\x3A-\\x7F\\p{L}\\p{Z}]+)"
+EMOJI_SCAN_PATTERN = _PLAIN_RUN + "|" + EMOJI_PATTERN
+
 # A hashtag or mention: '#' or '@' and the ASCII word characters after it.
 TAG_PATTERN = "[#@][A-Za-z0-9_]+"
 
@@ -77,7 +84,8 @@ def lower_per_char(text: Column) -> Column:
 
 
 def remove_emoji(text: Column) -> Column:
-    return F.regexp_replace(text, EMOJI_PATTERN, "")
+    """Delete every emoji; plain runs are matched and written back unchanged."""
+    return F.regexp_replace(text, EMOJI_SCAN_PATTERN, "$1")
 
 
 def remove_tags(text: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polarlens.functions.sizing import broadcast_if_small
+from polarlens.functions.sizing import broadcast_if_small, spread
 from polarlens.functions.text import clean_text, is_upper, lower_per_char, tokens
 
 # Constants of the scoring rules.
@@ -201,7 +201,7 @@ def score_sentiment(
 
 def clean_and_score(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Scores of ``(id, content)`` rows: content cleaned, then scored."""
-    cleaned = posts.select("id", clean_text(F.col("content")).alias("cleaned"))
+    cleaned = spread(posts, "id").select("id", clean_text(F.col("content")).alias("cleaned"))
     return score_sentiment(cleaned, lexicon)
 
 

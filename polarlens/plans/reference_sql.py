@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from polarlens.functions.rules import SELECTION_TERMS, TOPIC_LABELS, TOPIC_RULES
 from polarlens.functions.text import (
-    EMOJI_PATTERN,
+    EMOJI_SCAN_PATTERN,
     END_PUNCTUATION_PATTERN,
     MENTION_PATTERN,
     RETWEET_PATTERN,
@@ -32,7 +32,7 @@ def contains_any(col: str, terms) -> str:
 
 def clean(col: str) -> str:
     return (
-        f"regexp_replace(regexp_replace({col}, {lit(EMOJI_PATTERN)}, '', 'g'), "
+        f"regexp_replace(regexp_replace({col}, {lit(EMOJI_SCAN_PATTERN)}, '\\1', 'g'), "
         f"{lit(TAG_PATTERN)}, '', 'g')"
     )
 
