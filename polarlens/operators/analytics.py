@@ -570,3 +570,37 @@ def topic_hashtag_usage(scored: DataFrame, links: DataFrame, tweet_hashtags: Dat
     return counts.join(hashtags.select(F.col("id").alias("hashtag_id")), "hashtag_id", "left_semi").select(
         "conspiracy_id", "hashtag_id", "usage_count", "extreme_usage_count"
     )
+
+
+# Coordinated posting -------------------------------------------------------------------------
+
+RETWEET_PREFIX_PATTERN = "^RT @?[A-Za-z0-9_]*:"
+
+
+def normalised_text(content) -> F.Column:
+    """Cleaned text without a leading retweet prefix, lower-cased, blanks collapsed."""
+    from polarlens.functions.text import whitespace_normalised
+
+    cleaned = clean_text(content)
+    return whitespace_normalised(lower_per_char(F.regexp_replace(cleaned, RETWEET_PREFIX_PATTERN, "")))
+
+
+def copy_paste_clusters(selected: DataFrame, min_tweets: int = 3, min_authors: int = 2) -> DataFrame:
+    """Normalised texts shared by several selected tweets from several accounts.
+
+    One aggregate keyed by the text; the distinct author count plans as a
+    two-level aggregate, so a text posted by a third of all tweets is still
+    counted across many tasks.
+    """
+    rows = selected.select(normalised_text(F.col("content")).alias("norm_text"), "author_id", "happened_at")
+    return (
+        rows.filter(F.col("norm_text").isNotNull() & (F.col("norm_text") != ""))
+        .groupBy("norm_text")
+        .agg(
+            F.count(F.lit(1)).alias("tweet_count"),
+            F.count_distinct("author_id").alias("author_count"),
+            F.min("happened_at").alias("first_at"),
+            F.max("happened_at").alias("last_at"),
+        )
+        .filter((F.col("tweet_count") >= min_tweets) & (F.col("author_count") >= min_authors))
+    )

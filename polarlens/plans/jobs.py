@@ -347,3 +347,11 @@ def hashtag_cooccurrence(spark: SparkSession, source, rules: Rules = DEFAULT_RUL
     sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
     return H.hashtag_cooccurrence(sel, c.tweet_hashtags, c.hashtags)
 
+
+
+def copy_paste_clusters(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    c = load_corpus(spark, source)
+    from polarlens.operators.selection import selected_tweets
+
+    sel = selected_tweets(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    return A.copy_paste_clusters(sel)

@@ -543,6 +543,16 @@ UNKNOWN_AUTHOR_TWEETS = over_analysis(
 FROM {_LT} GROUP BY 1"""
 )
 
+COPY_PASTE_CLUSTERS = f"""WITH {SELECTED_CTE}
+SELECT norm_text, count(*) AS tweet_count, count(DISTINCT author_id) AS author_count,
+       min(happened_at) AS first_at, max(happened_at) AS last_at
+FROM (SELECT author_id, happened_at,
+             trim(regexp_replace(lower(regexp_replace({clean('content')}, '^RT @?[A-Za-z0-9_]*:', '')),
+                                 {lit(WHITESPACE_PATTERN)}, ' ', 'g')) AS norm_text
+      FROM selected)
+WHERE norm_text IS NOT NULL AND norm_text <> ''
+GROUP BY norm_text HAVING count(*) >= 3 AND count(DISTINCT author_id) >= 2"""
+
 # Reference SQL by job name.
 JOB_SQL: dict[str, str] = {
     "load_corpus": LOAD_CORPUS,
@@ -592,4 +602,5 @@ JOB_SQL: dict[str, str] = {
     "top_tokens_per_topic": TOP_TOKENS_PER_TOPIC,
     "topic_author_overlap": TOPIC_AUTHOR_OVERLAP,
     "unknown_author_tweets": UNKNOWN_AUTHOR_TWEETS,
+    "copy_paste_clusters": COPY_PASTE_CLUSTERS,
 }
