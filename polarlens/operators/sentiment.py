@@ -208,3 +208,26 @@ def clean_and_score(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def attach_scores(tweets: DataFrame, scores: DataFrame) -> DataFrame:
     """All tweets plus the score columns, NULL where a tweet has no score."""
     return tweets.join(scores, "id", "left")
+
+
+SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
+
+
+def resume_scores(stored: DataFrame, selected: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The stored extended tweets, with scores added where a stopped run left none.
+
+    Only selected tweets without a ``compound`` are cleaned and scored.
+    Rows that already carry scores pass through untouched and are never
+    shuffled; only the unscored rows are joined with their new scores.
+    """
+    done = stored.filter(F.col("compound").isNotNull())
+    open_rows = stored.filter(F.col("compound").isNull())
+    todo = open_rows.select("id", "content").join(selected.select("id"), "id", "left_semi")
+    fresh = clean_and_score(todo, lexicon).select(
+        "id", *[F.col(c).alias(f"_new_{c}") for c in SCORE_COLUMNS]
+    )
+    patched = open_rows.join(fresh, "id", "left").select(
+        *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in SCORE_COLUMNS else F.col(c)
+          for c in stored.columns]
+    )
+    return done.unionByName(patched)

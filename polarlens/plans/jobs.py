@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from polarlens.functions.rules import DEFAULT_RULES, Rules
 from polarlens.operators import analytics as A
+from polarlens.operators import graph as G
 from polarlens.operators import hashtags as H
+from polarlens.operators import learning as L
 from polarlens.operators import quality as Q
+from polarlens.operators import similarity as S
 from polarlens.operators.selection import select_by_hashtag as _select
 from polarlens.operators.sentiment import clean_and_score
 from polarlens.operators.topics import classify_hashtags as _classify
@@ -355,3 +358,92 @@ def copy_paste_clusters(spark: SparkSession, source, rules: Rules = DEFAULT_RULE
 
     sel = selected_tweets(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
     return A.copy_paste_clusters(sel)
+
+
+# Graphs, similarity and learned models ----------------------------------------------------
+
+
+def _cooccurrence(spark: SparkSession, source, rules: Rules) -> DataFrame:
+    c = load_corpus(spark, source)
+    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    return H.hashtag_cooccurrence(sel, c.tweet_hashtags, c.hashtags)
+
+
+def hashtag_communities(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Connected components of the hashtag co-use graph."""
+    return G.hashtag_communities(_cooccurrence(spark, source, rules))
+
+
+def hashtag_pagerank(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weighted PageRank of hashtags in the co-use graph, with global ranks."""
+    return G.hashtag_pagerank(_cooccurrence(spark, source, rules))
+
+
+def topic_label_propagation(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Topics suggested for unclassified hashtags through the co-use graph."""
+    c = load_corpus(spark, source)
+    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    edges = H.hashtag_cooccurrence(sel, c.tweet_hashtags, c.hashtags)
+    return G.propagate_topics(edges, _classify(c.hashtags, rules.topic_rules))
+
+
+def near_duplicate_tweets(spark: SparkSession, source, rules: Rules = DEFAULT_RULES,
+                          threshold: float = 0.8) -> DataFrame:
+    """Pairs of selected tweets with nearly the same cleaned text."""
+    from polarlens.functions.text import clean_text as _clean
+
+    c = load_corpus(spark, source)
+    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    cleaned = sel.select("id", _clean(F.col("content")).alias("cleaned"))
+    return S.near_duplicate_tweets(cleaned, threshold)
+
+
+def similar_accounts(spark: SparkSession, source, rules: Rules = DEFAULT_RULES,
+                     threshold: float = 0.8) -> DataFrame:
+    """Pairs of accounts using nearly the same hashtags on selected tweets."""
+    c = load_corpus(spark, source)
+    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    return S.similar_accounts(c.tweets, sel, c.tweet_hashtags, c.hashtags, c.accounts, threshold)
+
+
+def topic_classifier(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Topics predicted for unselected tweets by a model trained on linked ones."""
+    a = _an(spark, source, rules)
+    return L.topic_classifier(a.corpus.tweets, a.links, a.selected, len(rules.topic_rules))
+
+
+def account_clustering(spark: SparkSession, source, rules: Rules = DEFAULT_RULES, k: int = 8) -> DataFrame:
+    """Accounts clustered by their per-topic extreme and neutral shares."""
+    a = _an(spark, source, rules)
+    shares = L.account_topic_shares(a.tweets, a.links, a.corpus.accounts, len(rules.topic_rules),
+                                    rules.threshold)
+    return L.account_clusters(shares, k)
+
+
+def lexicon_expansion(spark: SparkSession, source, rules: Rules = DEFAULT_RULES,
+                      min_tweets: int = 10) -> DataFrame:
+    """Estimated valences of frequent words missing from the lexicon."""
+    from polarlens.functions.text import clean_text as _clean
+
+    a = _an(spark, source, rules)
+    scored_text = a.selected.select("id", _clean(F.col("content")).alias("cleaned"))
+    return L.lexicon_expansion(scored_text, a.corpus.lexicon, min_tweets)
+
+
+def resume_scoring(spark: SparkSession, source, target: str | None = None,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Finish the stored extended tweets table that a stopped scoring run left.
+
+    Reads the newest stored ``tweets`` output under ``target``, scores only
+    the selected tweets it lacks scores for, and stores the merged table as
+    a new version.
+    """
+    from polarlens.operators.sentiment import resume_scores
+
+    c = load_corpus(spark, source)
+    t = _target(spark, source, target)
+    Q.require_valid_lexicon(c.lexicon)
+    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    merged = resume_scores(store.read_output(spark, t, "tweets"), sel, c.lexicon)
+    commit = store.write_output(merged, t, "tweets", store.new_run_id())
+    return spark.read.parquet(commit.path)
