@@ -24,14 +24,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than cores.
-
-    Large inputs already arrive in many file splits and pass through
-    untouched; a small input read from a few row groups is spread so that
-    CPU-heavy per-row work (regular expressions over text) uses every core.
+def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its input has fewer partitions than cores.
+
+    ``source`` is the scan ``df`` was derived from (``df`` itself when not
+    given); its partition count comes from the file listing alone, so the
+    check runs no job even when ``df`` holds joins.  Large inputs already
+    arrive in many file splits and pass through untouched; a small input
+    read from a few row groups is spread so that CPU-heavy per-row work
+    (regular expressions over text) uses every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (source if source is not None else df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)

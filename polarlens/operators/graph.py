@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polarlens.sources.store import ensure_checkpoint_dir
+from polarlens.sources.store import frozen as _frozen
 
 
 def arcs(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b",
@@ -28,12 +28,6 @@ def arcs(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b",
     return fwd.unionByName(back)
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id reachable.
 
@@ -80,7 +74,7 @@ def hashtag_communities(cooccurrence: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
              max_rounds: int = 500) -> DataFrame:
     """``(node, score)``: weighted PageRank of an undirected graph.
 
@@ -156,11 +150,11 @@ def propagate_topics(cooccurrence: DataFrame, hashtag_topics: DataFrame,
     """
     directed = _frozen(arcs(cooccurrence))
     nodes = directed.select(F.col("src").alias("node")).distinct()
-    seeds = nodes.join(
+    seeds = _frozen(nodes.join(
         hashtag_topics.select(F.col("hashtag_id").alias("node"), F.col("conspiracy_id").alias("topic")),
         "node",
-    )
-    free = nodes.join(seeds, "node", "left_anti")
+    ))
+    free = _frozen(nodes.join(seeds, "node", "left_anti"))
     state = _frozen(free.select(
         "node", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("bigint").alias("support")))
     best = Window.partitionBy("node").orderBy(F.col("weight").desc(), F.col("topic").asc())

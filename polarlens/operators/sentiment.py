@@ -199,9 +199,13 @@ def score_sentiment(
     )
 
 
-def clean_and_score(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Scores of ``(id, content)`` rows: content cleaned, then scored."""
-    cleaned = spread(posts, "id").select("id", clean_text(F.col("content")).alias("cleaned"))
+def clean_and_score(posts: DataFrame, lexicon: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Scores of ``(id, content)`` rows: content cleaned, then scored.
+
+    ``source`` is the table scan the posts come from, used only to decide
+    whether a small input needs spreading over the cores.
+    """
+    cleaned = spread(posts, "id", source).select("id", clean_text(F.col("content")).alias("cleaned"))
     return score_sentiment(cleaned, lexicon)
 
 
@@ -223,7 +227,7 @@ def resume_scores(stored: DataFrame, selected: DataFrame, lexicon: DataFrame) ->
     done = stored.filter(F.col("compound").isNotNull())
     open_rows = stored.filter(F.col("compound").isNull())
     todo = open_rows.select("id", "content").join(selected.select("id"), "id", "left_semi")
-    fresh = clean_and_score(todo, lexicon).select(
+    fresh = clean_and_score(todo, lexicon, stored).select(
         "id", *[F.col(c).alias(f"_new_{c}") for c in SCORE_COLUMNS]
     )
     patched = open_rows.join(fresh, "id", "left").select(

@@ -66,7 +66,8 @@ class Analysis:
     def scores(self) -> DataFrame:
         if self.check_lexicon:
             require_valid_lexicon(self.corpus.lexicon)
-        return clean_and_score(self.selected.select("id", "content"), self.corpus.lexicon)
+        return clean_and_score(self.selected.select("id", "content"), self.corpus.lexicon,
+                               self.corpus.tweets)
 
     @cached_property
     def tweets(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarlens.functions.rules import DEFAULT_RULES, Rules
+from polarlens.functions.sizing import spread
 from polarlens.operators import analytics as A
 from polarlens.operators import graph as G
 from polarlens.operators import hashtags as H
@@ -393,7 +394,7 @@ def near_duplicate_tweets(spark: SparkSession, source, rules: Rules = DEFAULT_RU
     from polarlens.functions.text import clean_text as _clean
 
     c = load_corpus(spark, source)
-    sel = _select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms)
+    sel = spread(_select(c.tweets, c.tweet_hashtags, c.hashtags, rules.selection_terms), "id", c.tweets)
     cleaned = sel.select("id", _clean(F.col("content")).alias("cleaned"))
     return S.near_duplicate_tweets(cleaned, threshold)
 

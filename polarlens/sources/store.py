@@ -79,6 +79,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_join(shared_folder(spark), "lineage"))
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    Used where a costly intermediate result is read several times or is the
+    state of an iterative job: downstream stages read the stored rows, and a
+    lost executor recomputes nothing before this point.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def default_target(spark: SparkSession, source) -> str:
     """Output folder for a source when the caller names none."""
     return _join(shared_folder(spark), "polarlens-results", fingerprint(str(source)))

@@ -55,7 +55,7 @@ def _selected_ids(corpus: Corpus, rules: Rules) -> DataFrame:
 def score_batch(batch: DataFrame, corpus: Corpus, rules: Rules) -> DataFrame:
     """The extended rows of a batch of tweets: scores for the selected ones."""
     selected = batch.join(_selected_ids(corpus, rules), "id", "left_semi")
-    return attach_scores(batch, clean_and_score(selected.select("id", "content"), corpus.lexicon))
+    return attach_scores(batch, clean_and_score(selected.select("id", "content"), corpus.lexicon, batch))
 
 
 def _already_folded(spark: SparkSession, target: str, name: str, batch_id: int) -> bool:
