@@ -64,10 +64,16 @@ class Analysis:
 
     @cached_property
     def scores(self) -> DataFrame:
+        """Scores of the selected tweets, stored once in the checkpoint folder.
+
+        Cleaning and scoring are the costliest steps, and most results read
+        the scores along two paths (the links and the polarity counts); the
+        stored rows serve both instead of scoring every text twice.
+        """
         if self.check_lexicon:
             require_valid_lexicon(self.corpus.lexicon)
-        return clean_and_score(self.selected.select("id", "content"), self.corpus.lexicon,
-                               self.corpus.tweets)
+        return store.frozen(clean_and_score(self.selected.select("id", "content"), self.corpus.lexicon,
+                                            self.corpus.tweets))
 
     @cached_property
     def tweets(self) -> DataFrame:
