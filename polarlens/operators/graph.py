@@ -15,9 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from polarlens.sources.store import frozen as _frozen
+from polarlens.sources.store import frozen
 
 
 def arcs(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b",
@@ -36,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds is the graph's diameter plus one; there is no cap, so the labels
     are exact.
     """
-    links = _frozen(arcs(edges).select("src", "dst"))
-    labels = _frozen(
+    links = frozen(arcs(edges).select("src", "dst"))
+    labels = frozen(
         links.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     )
     while True:
@@ -46,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        step = _frozen(
+        step = frozen(
             labels.join(offered, "node").select(
                 "node",
                 F.least("label", "offer").alias("label"),
@@ -87,12 +86,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     """
     directed = arcs(edges)
     totals = directed.groupBy("src").agg(F.sum("weight").alias("total"))
-    share = _frozen(
+    share = frozen(
         directed.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     )
     n = share.select("src").distinct().count()
     base = (1.0 - damping) / n
-    scores = _frozen(share.select(F.col("src").alias("node")).distinct().select(
+    scores = frozen(share.select(F.col("src").alias("node")).distinct().select(
         "node", F.lit(1.0 / n).alias("score")))
     for _ in range(max_rounds):
         incoming = (
@@ -100,7 +99,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("flow"))
         )
-        step = _frozen(
+        step = frozen(
             incoming.join(scores.withColumnRenamed("score", "before"), "node").select(
                 "node",
                 (F.lit(base) + F.lit(damping) * F.col("flow")).alias("score"),
@@ -117,15 +116,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
 def ranked(df: DataFrame, score: str, key: str, rank_col: str = "rank") -> DataFrame:
     """Add a global 1-based rank: ``score`` descending, ties by ``key`` ascending.
 
-    The rows are range-partitioned by the sort order and numbered with
-    ``zipWithIndex``, which only counts each partition's rows before
-    numbering them; no task ever holds more than its own range.
+    The rows are range-partitioned and sorted, and each row takes its place
+    within its partition from ``monotonically_increasing_id`` (the partition
+    index in the upper bits, the position in the lower ones).  The numbered
+    rows are stored once, so the partition layout is fixed; the row counts
+    per partition, one row per partition, then give each partition its
+    offset.  No task holds more than its own range, and nothing goes
+    through Python.
     """
-    spark = df.sparkSession
-    ordered = df.orderBy(F.col(score).desc(), F.col(key).asc())
-    schema = T.StructType(df.schema.fields + [T.StructField(rank_col, T.IntegerType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1]) + 1))
-    return spark.createDataFrame(numbered, schema)
+    numbered = frozen(
+        df.orderBy(F.col(score).desc(), F.col(key).asc())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+        .withColumn("_place", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_before"),
+    )
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_place") + 1).cast("int").alias(rank_col),
+    )
 
 
 def hashtag_pagerank(cooccurrence: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -148,14 +162,14 @@ def propagate_topics(cooccurrence: DataFrame, hashtag_topics: DataFrame,
     ``(hashtag_id, conspiracy_id, support)`` for labelled non-seed nodes,
     ``support`` being the winning weight in the last round.
     """
-    directed = _frozen(arcs(cooccurrence))
+    directed = frozen(arcs(cooccurrence))
     nodes = directed.select(F.col("src").alias("node")).distinct()
-    seeds = _frozen(nodes.join(
+    seeds = frozen(nodes.join(
         hashtag_topics.select(F.col("hashtag_id").alias("node"), F.col("conspiracy_id").alias("topic")),
         "node",
     ))
-    free = _frozen(nodes.join(seeds, "node", "left_anti"))
-    state = _frozen(free.select(
+    free = frozen(nodes.join(seeds, "node", "left_anti"))
+    state = frozen(free.select(
         "node", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("bigint").alias("support")))
     best = Window.partitionBy("node").orderBy(F.col("weight").desc(), F.col("topic").asc())
     for _ in range(max_rounds):
@@ -171,7 +185,7 @@ def propagate_topics(cooccurrence: DataFrame, hashtag_topics: DataFrame,
             .filter(F.col("pick") == 1)
             .select("node", F.col("topic").alias("new_topic"), F.col("weight").alias("new_support"))
         )
-        step = _frozen(
+        step = frozen(
             state.join(winners, "node", "left").select(
                 "node",
                 F.coalesce("new_topic", "topic").alias("topic"),

@@ -115,3 +115,14 @@ def test_label_propagation_matches_simulation(spark):
     topics = spark.createDataFrame(list(seeds.items()), "hashtag_id bigint, conspiracy_id int")
     got = propagate_topics(spark.createDataFrame(edges, SCHEMA), topics).collect()
     assert {r.hashtag_id: (r.conspiracy_id, r.support) for r in got} == _propagate(edges, seeds)
+
+
+def test_global_rank_over_many_partitions(spark):
+    from polarlens.operators.graph import ranked
+
+    rng = random.Random(9)
+    rows = [(i, float(rng.randint(0, 50))) for i in range(2000)]  # many ties
+    df = spark.createDataFrame(rows, "hashtag_id bigint, score double").repartition(7)
+    got = {r.hashtag_id: r.rank for r in ranked(df, "score", "hashtag_id").collect()}
+    order = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(order)}
