@@ -554,6 +554,21 @@ WHERE norm_text IS NOT NULL AND norm_text <> ''
 GROUP BY norm_text HAVING count(*) >= 3 AND count(DISTINCT author_id) >= 2"""
 
 # Reference SQL by job name.
+# Account pairs whose sets of known hashtags on selected tweets (at least
+# five each) have a Jaccard similarity of at least 0.8, by all pairs.
+SIMILAR_ACCOUNTS = f"""WITH {SELECTED_CTE},
+uses AS (SELECT DISTINCT t.author_id AS a, th.hashtag_id AS h
+         FROM tweets t JOIN selected s ON t.id = s.id
+         JOIN tweet_hashtags th ON th.tweet_id = t.id
+         WHERE th.hashtag_id IN (SELECT id FROM hashtags) AND t.author_id IN (SELECT id FROM accounts)),
+sizes AS (SELECT a, count(*) AS n FROM uses GROUP BY a HAVING count(*) >= 5),
+u AS (SELECT uses.* FROM uses JOIN sizes USING (a)),
+inter AS (SELECT x.a AS a1, y.a AS a2, count(*) AS i FROM u x JOIN u y ON x.h = y.h AND x.a < y.a GROUP BY 1, 2)
+SELECT CAST(a1 AS BIGINT) AS account_a, CAST(a2 AS BIGINT) AS account_b,
+       CAST(i AS DOUBLE) / (s1.n + s2.n - i) AS similarity
+FROM inter JOIN sizes s1 ON s1.a = a1 JOIN sizes s2 ON s2.a = a2
+WHERE CAST(i AS DOUBLE) / (s1.n + s2.n - i) >= 0.8"""
+
 JOB_SQL: dict[str, str] = {
     "load_corpus": LOAD_CORPUS,
     "select_by_hashtag": SELECT_BY_HASHTAG,
@@ -603,4 +618,5 @@ JOB_SQL: dict[str, str] = {
     "topic_author_overlap": TOPIC_AUTHOR_OVERLAP,
     "unknown_author_tweets": UNKNOWN_AUTHOR_TWEETS,
     "copy_paste_clusters": COPY_PASTE_CLUSTERS,
+    "similar_accounts": SIMILAR_ACCOUNTS,
 }
