@@ -569,6 +569,20 @@ SELECT CAST(a1 AS BIGINT) AS account_a, CAST(a2 AS BIGINT) AS account_b,
 FROM inter JOIN sizes s1 ON s1.a = a1 JOIN sizes s2 ON s2.a = a2
 WHERE CAST(i AS DOUBLE) / (s1.n + s2.n - i) >= 0.8"""
 
+# Connected components of the co-use graph: every node reachable from a
+# node, by a recursive walk; the component id is the smallest of them.
+HASHTAG_COMMUNITIES = f"""WITH RECURSIVE cooc AS ({HASHTAG_COOCCURRENCE}),
+arcs AS (SELECT hashtag_a AS src, hashtag_b AS dst FROM cooc
+         UNION SELECT hashtag_b, hashtag_a FROM cooc),
+reach(node, other) AS (
+  SELECT DISTINCT src, src FROM arcs
+  UNION
+  SELECT r.node, a.dst FROM reach r JOIN arcs a ON a.src = r.other),
+comp AS (SELECT node, min(other) AS community_id FROM reach GROUP BY node)
+SELECT CAST(node AS BIGINT) AS hashtag_id, CAST(community_id AS BIGINT) AS community_id,
+       CAST(count(*) OVER (PARTITION BY community_id) AS BIGINT) AS community_size
+FROM comp"""
+
 JOB_SQL: dict[str, str] = {
     "load_corpus": LOAD_CORPUS,
     "select_by_hashtag": SELECT_BY_HASHTAG,
@@ -619,4 +633,5 @@ JOB_SQL: dict[str, str] = {
     "unknown_author_tweets": UNKNOWN_AUTHOR_TWEETS,
     "copy_paste_clusters": COPY_PASTE_CLUSTERS,
     "similar_accounts": SIMILAR_ACCOUNTS,
+    "hashtag_communities": HASHTAG_COMMUNITIES,
 }
