@@ -27,34 +27,33 @@ def arcs(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b",
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b") -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id reachable.
 
-    Min-label propagation: every node starts with its own id and each round
-    takes the smallest label among itself and its neighbours.  The number of
-    rounds is the graph's diameter plus one; there is no cap, so the labels
-    are exact.
+    Alternates two contractions until every component is a star around its
+    smallest node.  The first links each node's larger neighbours to its
+    smallest neighbour, the second links each node and its smaller
+    neighbours to the smallest of them.  Paths shrink geometrically, so the
+    number of rounds grows with the logarithm of the graph's size, not with
+    its diameter.  A node with very many links is aggregated before it is
+    joined, so adaptive execution can split it.
     """
-    links = frozen(arcs(edges).select("src", "dst"))
-    labels = frozen(
-        links.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    )
+    pair = F.struct(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
+    links = frozen(edges.where(F.col(a) != F.col(b)).select(pair.alias("p")).select("p.*").distinct())
+    state = None
     while True:
-        offered = (
-            links.join(labels, links.src == labels.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        step = frozen(
-            labels.join(offered, "node").select(
-                "node",
-                F.least("label", "offer").alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
-            )
-        )
-        labels = step.select("node", "label")
-        if step.filter("changed").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        low = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
+        raised = links.select(F.col("to").alias("node"), F.col("node").alias("up")).join(low, "node")
+        links = raised.select(F.col("up").alias("node"), F.col("low").alias("to"))
+        low = links.groupBy("node").agg(F.min("to").alias("low"))
+        moved = links.join(low, "node").where("to != low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        links = frozen(moved.unionByName(low.withColumnRenamed("low", "to")).distinct())
+        before, state = state, links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if state == before:
+            break
+    centres = links.select(F.col("to").alias("node"), "to").distinct()
+    return links.unionByName(centres).withColumnRenamed("to", "component")
 
 
 def hashtag_communities(cooccurrence: DataFrame) -> DataFrame:

@@ -58,19 +58,17 @@ def _join(*parts: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing, the SQL warehouse folder is used and set as
-    the checkpoint folder, so iterative jobs can checkpoint there as well.
+    Without that setting, a folder given to ``setCheckpointDir`` is used.  A
+    session on one machine falls back to its SQL warehouse folder; on a
+    cluster that could be a folder of one machine only, so it is an error.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    base = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-    sc.setCheckpointDir(base)
-    return base
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -126,3 +126,15 @@ def test_global_rank_over_many_partitions(spark):
     got = {r.hashtag_id: r.rank for r in ranked(df, "score", "hashtag_id").collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {k: i + 1 for i, (k, _) in enumerate(order)}
+
+
+def test_a_long_chain_is_one_community_after_few_rounds(spark, monkeypatch):
+    from polarlens.operators import graph
+
+    stored = []
+    monkeypatch.setattr(graph, "frozen", lambda df, keep=graph.frozen: stored.append(1) or keep(df))
+    chain = spark.createDataFrame([(i, i + 1, 5) for i in range(1, 1000)], SCHEMA)
+    labels = graph.connected_components(chain).collect()
+    assert len(labels) == 1000
+    assert {r["component"] for r in labels} == {1}
+    assert len(stored) <= 20
