@@ -24,18 +24,3 @@ def lower_ascii(text: Column) -> Column:
 def wide_hash(*cols: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes: equal pairs stand for equal values at any corpus size."""
     return F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
-
-
-def frozen(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the cluster's shared checkpoint folder and cut its lineage.
-
-    The folder is the one that ``spark.checkpoint.dir`` names.  A session
-    without that setting must have called ``setCheckpointDir``.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir")
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polarlens.llm.common import BLANKS, frozen, lower_ascii, wide_hash
+from polarlens.llm.common import BLANKS, lower_ascii, wide_hash
+from polarlens.sources.store import frozen
 
 KEY = ["key_a", "key_b"]
 

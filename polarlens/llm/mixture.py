@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from polarlens.llm.common import BLANKS, WORD, frozen
+from polarlens.llm.common import BLANKS, WORD
+from polarlens.sources.store import frozen
 
 SHUFFLE_BUCKETS = 4096
 RUN = 65536  # slots handled together when slots are numbered

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarlens.llm import chat, line_dedup, mixture
+from polarlens.llm import chat, decontaminate, jaccard_join, line_dedup, mixture
 from polarlens.llm.common import read_table
 
 
@@ -24,3 +24,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Training texts of all conversations that are not a snapshot of a longer one."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of word 4-grams have a Jaccard similarity of 0.85 or more."""
+    return jaccard_join.link_groups(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items, and which items those are."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontaminate.find_contamination(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
