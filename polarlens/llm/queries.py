@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarlens.llm import chat, decontaminate, jaccard_join, line_dedup, mixture
+from polarlens.llm import chat, decontaminate, jaccard_join, language, line_dedup, mixture, quality, secret_scan
 from polarlens.llm.common import read_table
 
+def held_out() -> Column:
+    """True for every fourth document, by a checksum of its id; these are kept from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts by pattern, a digest of the pattern findings, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.train(docs))
+
+    def joined(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    base = F.filter("findings", lambda f: f["kind"] != "learned")
+    counts = [F.expr(f"cast(size(filter(findings, f -> f.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
+
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document before and after repeated ones go, with a digest of the text that stays."""
@@ -42,3 +59,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    field = quality.train(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return quality.score_quality(docs, field).select(
+        "doc_id",
+        F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = language.train(docs.where(~held_out()))
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )

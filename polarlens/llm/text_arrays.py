@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MASK = 2**64 - 1
 
@@ -88,3 +89,21 @@ class SpanHash:
 UPPER_AS_LOWER = {byte: byte + 32 for byte in range(65, 91)}
 NOT_BLANK = np.ones(256, bool)
 NOT_BLANK[[32, 9, 10, 11, 12, 13]] = False
+
+
+def each_on_own_line(column: pa.Array) -> pa.Array:
+    """The texts with a line end after each, so that words and lines end with their text; null counts as empty."""
+    return pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(""), pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
+
+
+def by_position(counts: np.ndarray, offsets: np.ndarray):
+    """Walk many sequences at once: yields, for each position, the sequences that long and their item numbers.
+
+    Sequences come longest first; ``counts`` and ``offsets`` give the items of
+    each.  The cost is one step for each position of the longest sequence.
+    """
+    order = np.argsort(-counts, kind="stable")
+    active = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
+    for position, n in enumerate(active):
+        rows = order[:n]
+        yield rows, offsets[rows] + position
