@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarlens.llm import chat, decontaminate, jaccard_join, language, line_dedup, mixture, quality, secret_scan
+from polarlens.llm import chat, decontaminate, jaccard_join, language, line_dedup, mixture, passage_dedup, quality, secret_scan
 from polarlens.llm.common import read_table
 
 def held_out() -> Column:
@@ -80,3 +80,9 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that lie in 100-byte strings seen earlier, with a digest of the rest."""
+    result = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
