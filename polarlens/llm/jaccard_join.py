@@ -88,7 +88,9 @@ def signatures(grams: np.ndarray, bands: Bands) -> np.ndarray:
     own = bands.of(len(grams))
     for band in (own, own + 1):
         k = bands.differences(band)
-        parts = 1 if k == 0 else k + 2 if k <= 4 else k + 4
+        # So many parts agree at least.  Large sets get more, as some parts may be empty.
+        agree = 1 if k == 0 else 2 if k <= 4 else 4 + k // 25
+        parts = k + agree
         cuts = np.concatenate([[0], np.searchsorted(grams, bands.edges(parts)), [len(grams)]])
         values = mix(sums[cuts[1:]] - sums[cuts[:-1]]) + np.arange(1, parts + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         if 0 < k <= 4:
@@ -96,9 +98,9 @@ def signatures(grams: np.ndarray, bands: Bands) -> np.ndarray:
             pairs = np.array(list(combinations(range(parts), 2)))
             values = mix(values[pairs[:, 0]]) + values[pairs[:, 1]]
         elif k:
-            # Four parts at least agree.  Empty parts say nothing, and count only in a set with four or more of them.
+            # Empty parts say nothing.  They count only in a set where all the parts that agree could be empty.
             full = cuts[1:] > cuts[:-1]
-            if parts - full.sum() < 4:
+            if parts - full.sum() < agree:
                 values = values[full]
         out.append(mix(values + np.uint64(band << 32)))
     return np.concatenate(out)
