@@ -97,24 +97,19 @@ def deduplicate_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     one document.  A null ``doc_id`` sorts below all others.  Columns of ``docs``
     named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    bounds = [] if batches < 2 else docs.stat.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.02)
+    lines = frozen(document_lines(docs.select("doc_id", "text"), min_chars))
+    bounds = [] if batches < 2 else lines.stat.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.02)
     edges = sorted({int(b) for b in bounds}, reverse=True)
     order = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    ranges = list(zip(edges + [None], [None] + edges))  # [low, high), from the largest ids down
     runs = LineRuns(min_docs)
-    for low, high in ranges:
-        part = docs.select("doc_id", "text")
-        if low is not None:
-            part = part.where(F.col("doc_id") >= low)
-        if high is not None:
-            part = part.where((F.col("doc_id") < high) if low is not None else (order < high))
-        runs.add(document_lines(part, min_chars))
+    for low, high in zip(edges + [None], [None] + edges):  # from low up to but without high, largest ids first
+        above = order >= low if low is not None else F.lit(True)
+        below = order < high if high is not None else F.lit(True)
+        runs.add(lines.where(above & below))
     keepers = runs.settled().select(*KEY, "keeper")
 
-    repeated = (
-        document_lines(docs.select("doc_id", "text"), min_chars)
-        .join(keepers, KEY, "left")
-        .withColumn("drop", F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    repeated = lines.join(keepers, KEY, "left").withColumn(
+        "drop", F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper"))
     )
     # One flag per line in order, so that a document of any length is filtered in one pass.
     flags = (
@@ -126,12 +121,12 @@ def deduplicate_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     joined = docs.drop("n_lines", "n_dropped").join(
         flags.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left"
     )
-    lines = split_lines(F.col("text"))
-    kept = F.filter(lines, lambda line, i: ~F.get(F.col("_flags"), i))
+    own = split_lines(F.col("text"))
+    kept = F.filter(own, lambda line, i: ~F.get(F.col("_flags"), i))
     text = F.when(F.col("_flags").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(
         *columns,
-        F.size(lines).cast("long").alias("n_lines"),
+        F.size(own).cast("long").alias("n_lines"),
         F.coalesce(F.size(F.filter("_flags", lambda f: f)), F.lit(0)).cast("long").alias("n_dropped"),
     )
