@@ -50,7 +50,8 @@ EMOJI_PATTERN = "[#*0-9]\\x{FE0F}?\\x{20E3}|" + _PIECE + "+(?:\\x{200D}" + _PIEC
 # than '#', '*' and digits, letters of any script, and separators.  Matching
 # them first (and writing them back) lets the engine skip ordinary text
 # without testing every emoji range at each character.
-_PLAIN_RUN = "([\\x00-\\x22\\x24-\\x29\\x2B-\\x2F\\x3A-\\x7F\\p{L}\\p{Z}]+)"
+# U+2139 is a letter to Unicode, but an emoji here.
+_PLAIN_RUN = "([\\x00-\\x22\\x24-\\x29\\x2B-\\x2F\\x3A-\\x7F\\p{L}\\p{Z}&&[^\\x{2139}]]+)"
 EMOJI_SCAN_PATTERN = _PLAIN_RUN + "|" + EMOJI_PATTERN
 
 # A hashtag or mention: '#' or '@' and the ASCII word characters after it.

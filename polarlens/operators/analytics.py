@@ -574,15 +574,15 @@ def topic_hashtag_usage(scored: DataFrame, links: DataFrame, tweet_hashtags: Dat
 
 # Coordinated posting -------------------------------------------------------------------------
 
-RETWEET_PREFIX_PATTERN = "^RT @?[A-Za-z0-9_]*:"
+RETWEET_PREFIX_PATTERN = "^RT @[A-Za-z0-9_]+:"
 
 
 def normalised_text(content) -> F.Column:
-    """Cleaned text without a leading retweet prefix, lower-cased, blanks collapsed."""
+    """Text without a leading 'RT @handle:', cleaned, lower-cased, blanks collapsed."""
     from polarlens.functions.text import whitespace_normalised
 
-    cleaned = clean_text(content)
-    return whitespace_normalised(lower_per_char(F.regexp_replace(cleaned, RETWEET_PREFIX_PATTERN, "")))
+    own = F.regexp_replace(content, RETWEET_PREFIX_PATTERN, "")
+    return whitespace_normalised(lower_per_char(clean_text(own)))
 
 
 def copy_paste_clusters(selected: DataFrame, min_tweets: int = 3, min_authors: int = 2) -> DataFrame:

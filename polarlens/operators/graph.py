@@ -108,8 +108,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
         scores = step.select("node", "score")
         moved = step.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
         if moved is None or moved <= tolerance:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still move by {moved} after {max_rounds} rounds")
 
 
 def ranked(df: DataFrame, score: str, key: str, rank_col: str = "rank") -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from polarlens.functions.rules import DEFAULT_RULES, Rules
 from polarlens.operators.quality import require_valid_lexicon
@@ -116,6 +117,17 @@ class StoredRun:
         return store.stored_row_counts(spark, self.commits)
 
 
+def input_files(spark: SparkSession, source) -> str:
+    """Names, sizes and times of a folder's files, as one value; empty for loaded tables, which cannot be told apart."""
+    if not isinstance(source, str):
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    found = files.select("path", "length", "modificationTime").agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    )
+    return repr(tuple(found.first()))
+
+
 def run_analysis(
     spark: SparkSession,
     source,
@@ -127,21 +139,29 @@ def run_analysis(
     """Run every stage from the raw tables and store all seven outputs.
 
     Each output becomes visible only once it is complete.  With ``resume``,
-    outputs an earlier attempt completed for the same source and rules are
-    kept instead of recomputed.  Any stage's error propagates.
+    the latest attempt goes on if it did not finish, and if its rules and
+    input files are those of now: outputs that it completed are kept.
+    Otherwise a new attempt computes everything.  Any stage's error
+    propagates.
     """
+    fp = store.fingerprint(input_files(spark, source), rules)
+    started = store.latest_commit(spark, target, "_started") if resume and isinstance(source, str) else None
+    finished = store.latest_commit(spark, target, "_finished") if started else None
+    goes_on = bool(started) and started.fingerprint == fp and (not finished or finished.fingerprint != started.run_id)
     run_id = store.new_run_id()
+    attempt = started.run_id if goes_on else run_id
+    if not goes_on:
+        store.write_record(spark, target, "_started", store.Commit(run_id, target, fp))
     run = StoredRun(target, run_id)
     base = Analysis.from_source(spark, source, rules)
 
     def stage(name: str, build: Callable[[], DataFrame], **write_kw) -> DataFrame:
-        fp = store.fingerprint(name, str(source), rules)
-        if resume:
+        if goes_on:
             done = store.latest_commit(spark, target, name)
-            if done is not None and done.fingerprint == fp:
+            if done is not None and done.fingerprint == attempt:
                 run.commits[name] = done
                 return spark.read.parquet(done.path)
-        commit = store.write_output(build(), target, name, run_id, fp, **write_kw)
+        commit = store.write_output(build(), target, name, run_id, attempt, **write_kw)
         run.commits[name] = commit
         if on_commit is not None:
             on_commit(name, commit)
@@ -160,4 +180,5 @@ def run_analysis(
           partition_by=("conspiracy_id",), sort_within=("year", "week"))
     stage("top_accounts", lambda: stored.top_accounts)
     stage("top_hashtags", lambda: stored.top_hashtags)
+    store.write_record(spark, target, "_finished", store.Commit(run_id, target, attempt))
     return run

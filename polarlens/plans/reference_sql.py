@@ -547,7 +547,7 @@ COPY_PASTE_CLUSTERS = f"""WITH {SELECTED_CTE}
 SELECT norm_text, count(*) AS tweet_count, count(DISTINCT author_id) AS author_count,
        min(happened_at) AS first_at, max(happened_at) AS last_at
 FROM (SELECT author_id, happened_at,
-             trim(regexp_replace(lower(regexp_replace({clean('content')}, '^RT @?[A-Za-z0-9_]*:', '')),
+             trim(regexp_replace(lower({clean("regexp_replace(content, '^RT @[A-Za-z0-9_]+:', '')")}),
                                  {lit(WHITESPACE_PATTERN)}, ' ', 'g')) AS norm_text
       FROM selected)
 WHERE norm_text IS NOT NULL AND norm_text <> ''

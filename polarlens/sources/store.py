@@ -110,9 +110,14 @@ def write_output(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    record = spark.createDataFrame([(run_id, path, fp)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(_join(target, name, "_commits", run_id))
-    return Commit(run_id, path, fp)
+    return write_record(spark, target, name, Commit(run_id, path, fp))
+
+
+def write_record(spark: SparkSession, target: str, name: str, commit: Commit) -> Commit:
+    """Append a commit record, which makes it the newest of ``name``."""
+    record = spark.createDataFrame([(commit.run_id, commit.path, commit.fingerprint)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(_join(target, name, "_commits", commit.run_id))
+    return commit
 
 
 def latest_commit(spark: SparkSession, target: str, name: str) -> Commit | None:

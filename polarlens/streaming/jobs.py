@@ -58,13 +58,24 @@ def score_batch(batch: DataFrame, corpus: Corpus, rules: Rules) -> DataFrame:
     return attach_scores(batch, clean_and_score(selected.select("id", "content"), corpus.lexicon, batch))
 
 
-def _already_folded(spark: SparkSession, target: str, name: str, batch_id: int) -> bool:
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint folder across restarts."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
+def _already_folded(spark: SparkSession, target: str, name: str, batch_id: int, checkpoint: str) -> bool:
+    """Whether this stream has stored the batch before; the output of another stream is an error."""
     last = store.latest_commit(spark, target, name)
-    return last is not None and last.fingerprint.startswith("batch=") and int(last.fingerprint[6:]) >= batch_id
+    if last is None:
+        return False
+    stream, _, batch = last.fingerprint.partition(" batch=")
+    if stream != _stream_id(spark, checkpoint):
+        raise ValueError(f"{name} under {target} belongs to another stream; restart with its checkpoint or use a new target")
+    return int(batch) >= batch_id
 
 
-def _fold(spark: SparkSession, target: str, name: str, batch_id: int, merged: DataFrame) -> None:
-    store.write_output(merged, target, name, store.new_run_id(), f"batch={batch_id}")
+def _fold(spark: SparkSession, target: str, name: str, batch_id: int, merged: DataFrame, checkpoint: str) -> None:
+    store.write_output(merged, target, name, store.new_run_id(), f"{_stream_id(spark, checkpoint)} batch={batch_id}")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -89,10 +100,8 @@ def stream_sentiment_scoring(tweets: DataFrame, corpus: Corpus, target: str, che
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"tweets_batches/{batch_id:012d}"
-        if store.latest_commit(spark, target, name) is not None:
-            return
-        store.write_output(score_batch(batch, corpus, rules), target, name, store.new_run_id(),
-                           f"batch={batch_id}")
+        if not _already_folded(spark, target, name, batch_id, checkpoint):
+            _fold(spark, target, name, batch_id, score_batch(batch, corpus, rules), checkpoint)
 
     writer = tweets.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if once else writer).start()
@@ -157,7 +166,7 @@ def stream_weekly_topic_stats(tweets: DataFrame, corpus: Corpus, target: str, ch
     name = "conspiracies_in_weeks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_folded(spark, target, name, batch_id):
+        if _already_folded(spark, target, name, batch_id, checkpoint):
             return
         fresh = _weekly_counts(score_batch(batch, corpus, rules), corpus, rules)
         previous = store.latest_commit(spark, target, name)
@@ -168,7 +177,7 @@ def stream_weekly_topic_stats(tweets: DataFrame, corpus: Corpus, target: str, ch
         merged = merged.groupBy("week", "year", "conspiracy_id").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
         )
-        _fold(spark, target, name, batch_id, with_ratio(merged))
+        _fold(spark, target, name, batch_id, with_ratio(merged), checkpoint)
 
     writer = tweets.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if once else writer).start()
@@ -194,8 +203,8 @@ def stream_hashtag_counts(links_stream: DataFrame, extreme_links: DataFrame, has
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _already_folded(spark, target, "hashtag_use_counts", batch_id):
-            _fold(spark, target, "hashtag_use_counts", batch_id, batch)
+        if not _already_folded(spark, target, "hashtag_use_counts", batch_id, checkpoint):
+            _fold(spark, target, "hashtag_use_counts", batch_id, batch, checkpoint)
 
     writer = (
         counts.writeStream.outputMode("complete")
