@@ -24,3 +24,12 @@ def lower_ascii(text: Column) -> Column:
 def wide_hash(*cols: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes: equal pairs stand for equal values at any corpus size."""
     return F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that are stored by now.
+
+    Spark removes them when the garbage collection of its driver finds their
+    plan unused, which can otherwise be long after the disk is needed.
+    """
+    spark.sparkContext._jvm.System.gc()

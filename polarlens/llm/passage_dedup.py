@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarlens.llm.common import release_shuffles
 from polarlens.llm.text_arrays import SpanHash, mix, slices, text_bytes
 from polarlens.sources.store import frozen
 
 LENGTH = 100
 ANCHOR = 24
 BYTES = SpanHash(31)
-RUN_SUFFIXES = 150_000  # suffixes that one task merges, on average
+RUN_SUFFIXES = 40_000  # suffixes that one task merges, on average
 LAST = 2**63 - 1
 # A place packs the first window of a context, the number of its windows and a tag of the text.
 TAG_BITS, COUNT_BITS = 15, 8
@@ -69,7 +70,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Contexts of all texts by anchor and content; of equal ones in a batch, all but the first are known repeats."""
-    for batch in slices(batches, "text", 8_000_000):
+    for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         first, count, anchor, prefix = contexts(data, offsets)
         document = np.searchsorted(offsets, first, side="right") - 1
@@ -160,7 +161,7 @@ def suffix_runs(parts: int):
     """Sorted front-coded runs of the suffixes at the anchors of open contexts, one for each part and batch."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8_000_000):
+        for batch in slices(batches, "text"):
             found: dict[int, list[tuple[bytes, bytes, int, int]]] = {}
             data, offsets = text_bytes(batch.column("text"))
             places = batch.column("open").combine_chunks() if isinstance(batch.column("open"), pa.ChunkedArray) else batch.column("open")
@@ -260,10 +261,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         texts.select("id", "tag", "text")
         .mapInArrow(context_rows, "anchor long, content long, id long, place long, repeat boolean")
         # Known repeats need no partner; they are dealt out by document.
-        .withColumn("known", F.when(F.col("repeat"), F.xxhash64("id")).otherwise(0))
+        .select("anchor", "content", "id", "place", F.when(F.col("repeat"), F.xxhash64("id").bitwiseOR(F.lit(1))).otherwise(0).alias("known"))
         .withColumn("earliest", F.first(F.struct("id", "place")).over(same))
         .withColumn("others", F.min("content").over(anchors) != F.max("content").over(anchors))
-        .withColumn("repeat", F.col("repeat") | (F.struct("id", "place") != F.col("earliest")))
+        .withColumn("repeat", (F.col("known") != 0) | (F.struct("id", "place") != F.col("earliest")))
         .where("repeat or others")
     )
     tag_of = F.col("place").bitwiseAND(F.lit(2**TAG_BITS - 1)).alias("tag")
@@ -273,11 +274,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             F.collect_set(F.when(~F.col("repeat"), F.col("place"))).alias("open"),
         )
     )
+    release_shuffles(docs.sparkSession)
     n_open = marks.agg(F.coalesce(F.sum(F.size("open")), F.lit(0))).first()[0]
     parts = max(1, -(-n_open // RUN_SUFFIXES))
     windows = (
         texts.join(marks.where(F.size("open") > 0), ["id", "tag"])
-        .select("id", "text", "open")
+        # With the same columns as below, the texts are dealt out once for both joins.
+        .select("doc_id", "id", "text", "open")
         .mapInArrow(suffix_runs(parts), RUN_SCHEMA)
         .groupBy("part").applyInArrow(repeated_windows, "id long, place long")
         .groupBy("id", tag_of).agg(F.collect_set("place").alias("windows"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 MASK = 2**64 - 1
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1_500_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text; a longer text stands alone."""
     for batch in batches:
         lengths = np.diff(text_bytes(batch.column(column))[1])
