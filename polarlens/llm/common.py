@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from string import ascii_lowercase, ascii_uppercase
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,11 @@ def wide_hash(*cols: Column) -> tuple[Column, Column]:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of results that are stored by now.
 
-    Spark removes them when the garbage collection of its driver finds their
-    plan unused, which can otherwise be long after the disk is needed.
+    Spark removes them when garbage collection finds their plan unused, which
+    can otherwise be long after the disk is needed.  The plan hangs on Python
+    objects first, then on objects of the JVM, which go one after the other.
     """
-    spark.sparkContext._jvm.System.gc()
+    gc.collect()
+    for _ in range(3):
+        spark.sparkContext._jvm.System.gc()
+        sleep(0.3)
