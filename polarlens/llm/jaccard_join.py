@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarlens.llm.common import release_shuffles
 from polarlens.llm.text_arrays import NOT_BLANK, UPPER_AS_LOWER, SpanHash, mix, runs, slices, text_bytes
 from polarlens.operators.graph import connected_components
 from polarlens.sources.store import frozen
@@ -59,6 +61,7 @@ class Bands:
         self.percent = percent
         self.highs = [0]
         self._edges: dict[int, np.ndarray] = {}
+        self._agreeing: dict[int, int] = {}
 
     def _add(self) -> None:
         self.highs.append((self.highs[-1] + 1) * 100 // self.percent)
@@ -74,6 +77,23 @@ class Bands:
             self._add()
         return 2 * self.highs[band] * (100 - self.percent) // (100 + self.percent)
 
+    def agreeing(self, band: int) -> int:
+        """Parts on which two linked sets agree at least; the hash domain is cut into so many more than can differ.
+
+        Among many parts some hold no element of a set.  The number is high
+        enough that hardly any set has so many empty parts.
+        """
+        k = self.differences(band)
+        if k <= 4:
+            return 1 if k == 0 else 2
+        if band not in self._agreeing:
+            smallest, agree, empty = self.highs[band - 2] + 1, 4, k
+            while agree < empty + 5 * sqrt(empty) + 1 and agree < k:
+                agree += 1
+                empty = (k + agree) * exp(-smallest / (k + agree))
+            self._agreeing[band] = agree
+        return self._agreeing[band]
+
     def edges(self, parts: int) -> np.ndarray:
         """Bounds that cut the 64-bit hashes into equal parts."""
         if parts not in self._edges:
@@ -88,8 +108,7 @@ def signatures(grams: np.ndarray, bands: Bands) -> np.ndarray:
     own = bands.of(len(grams))
     for band in (own, own + 1):
         k = bands.differences(band)
-        # So many parts agree at least.  Large sets get more, as some parts may be empty.
-        agree = 1 if k == 0 else 2 if k <= 4 else 4 + k // 25
+        agree = bands.agreeing(band)
         parts = k + agree
         cuts = np.concatenate([[0], np.searchsorted(grams, bands.edges(parts)), [len(grams)]])
         values = mix(sums[cuts[1:]] - sums[cuts[:-1]]) + np.arange(1, parts + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -221,6 +240,7 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .where(f"kind = {DOCUMENT} or id != other")
         .groupBy("kind", "id", "other", F.when(F.col("kind") == DOCUMENT, F.col("n")).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
     )
+    release_shuffles(docs.sparkSession)
     same = found.where(f"kind = {SAME}").select("id", "other")
     # A set that occurs in several batches is compared once, under its smallest id.
     first = same.groupBy("id").agg(F.min("other").alias("first"))
