@@ -6,8 +6,8 @@ cut into more than ``k`` parts, the sets agree on some of the parts, and a
 signature for each part (or each pair of parts, for small sets) meets its twin.
 Sets are handled by bands of size, so ``k`` fits the sets that it is used for.
 
-Sets that share signatures form blocks.  Each block is compared exactly, and
-only links that connect a group leave a task, never all its pairs.
+Sets that share signatures of a band form blocks.  Each block is compared exactly,
+and only links that connect a group leave a task, never all its pairs.
 """
 
 from __future__ import annotations
@@ -101,9 +101,9 @@ class Bands:
         return self._edges[parts]
 
 
-def signatures(grams: np.ndarray, bands: Bands) -> np.ndarray:
-    """Signatures of a set for its own band and for the next, where it may be the smaller partner."""
-    out = []
+def signatures(grams: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set, and the band of each: its own, or the next, where it may be the smaller partner."""
+    out, of = [], []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
     own = bands.of(len(grams))
     for band in (own, own + 1):
@@ -117,12 +117,12 @@ def signatures(grams: np.ndarray, bands: Bands) -> np.ndarray:
             pairs = np.array(list(combinations(range(parts), 2)))
             values = mix(values[pairs[:, 0]]) + values[pairs[:, 1]]
         elif k:
-            # Empty parts say nothing.  They count only in a set where all the parts that agree could be empty.
-            full = cuts[1:] > cuts[:-1]
-            if parts - full.sum() < agree:
-                values = values[full]
+            # Small parts often hold nothing but common phrases.  Of the parts on which two sets agree, the largest
+            # has at least ``agree - 1`` others below it in both, so each set can leave out so many of its smallest.
+            values = values[np.lexsort((values, np.diff(cuts)))[agree - 1 :]]
         out.append(mix(values + np.uint64(band << 32)))
-    return np.concatenate(out)
+        of.append(np.full(len(values), band))
+    return np.concatenate(out), np.concatenate(of)
 
 
 LINKS = "kind int, key long, id long, other long, n long"
@@ -143,7 +143,7 @@ def signature_rows(width: int, percent: int):
             ids = np.where(known, ids, 0).astype(np.int64)
             sizes = np.zeros(len(ids), np.int64)
             sets: dict[tuple[int, int], int] = {}
-            same, keys, owners = [], [], []
+            same, keys, levels, owners = [], [], [], []
             for i, grams in enumerate(shingle_sets(batch.column("text"), width)):
                 sizes[i] = len(grams)
                 if not len(grams) or not known[i]:
@@ -153,8 +153,10 @@ def signature_rows(width: int, percent: int):
                 if first != i:
                     same.append((ids[i], ids[first]))
                     continue
-                keys.append(signatures(grams, bands))
-                owners.append(np.full(len(keys[-1]), ids[i]))
+                key, level = signatures(grams, bands)
+                keys.append(key)
+                levels.append(level)
+                owners.append(np.full(len(key), ids[i]))
             total = [(DOCUMENT, None, ids, None, sizes)]
             if same:
                 left, right = np.array(same).T
@@ -162,11 +164,11 @@ def signature_rows(width: int, percent: int):
             if keys:
                 whole, check = np.array(list(sets), np.uint64).T
                 total.append((SAME, np.ascontiguousarray(whole), ids[list(sets.values())], None, np.ascontiguousarray(check).view(np.int64)))
-                key, owner = np.concatenate(keys), np.concatenate(owners)
+                key, level, owner = np.concatenate(keys), np.concatenate(levels), np.concatenate(owners)
                 key, first, back = np.unique(key, return_index=True, return_inverse=True)
-                total.append((CANDIDATE, key, owner[first], None, None))
-                near = np.unique(np.stack([owner, owner[first][back]], 1)[owner != owner[first][back]], axis=0)
-                total.append((CANDIDATE, None, near[:, 0], near[:, 1], None))
+                total.append((CANDIDATE, key, owner[first], None, level[first]))
+                near = np.unique(np.stack([owner, owner[first][back], level], 1)[owner != owner[first][back]], axis=0)
+                total.append((CANDIDATE, None, *np.ascontiguousarray(near.T)))
             for kind, key, left, right, n in total:
                 # Rows that need no partner are dealt out by their own id.
                 dealt = mix(left.astype(np.uint64)) if key is None else key
@@ -238,32 +240,34 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         texts.mapInArrow(signature_rows(width, percent), LINKS)
         .withColumn("other", F.coalesce("other", F.when(F.col("kind") != DOCUMENT, met)))
         .where(f"kind = {DOCUMENT} or id != other")
-        .groupBy("kind", "id", "other", F.when(F.col("kind") == DOCUMENT, F.col("n")).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("kind", "id", "other", F.when(F.col("kind") != SAME, F.col("n")).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
     )
     release_shuffles(docs.sparkSession)
     same = found.where(f"kind = {SAME}").select("id", "other")
     # A set that occurs in several batches is compared once, under its smallest id.
     first = same.groupBy("id").agg(F.min("other").alias("first"))
-    near = found.where(f"kind = {CANDIDATE}").select("id", "other")
+    near = found.where(f"kind = {CANDIDATE}").select("id", "other", F.col("n").alias("band"))
     for side in ("id", "other"):
         name = first.select(F.col("id").alias(side), "first")
         near = near.join(name, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    blocks = connected_components(near, "id", "other").withColumnRenamed("component", "block")
+    # Sets meet only in the band of the larger one, so each band has blocks of its own.
+    ends = near.select(F.struct("band", "id").alias("a"), F.struct("band", F.col("other").alias("id")).alias("b"))
+    blocks = connected_components(ends, "a", "b").select("node.*", F.col("component.id").alias("block"))
     sizes = found.where(f"kind = {DOCUMENT}").groupBy("id").agg(F.max("n").alias("n"))
-    members = blocks.select(F.col("node").alias("id"), "block").join(sizes, "id")
-    parts = members.groupBy("block").agg(
+    members = blocks.join(sizes, "id")
+    parts = members.groupBy("band", "block").agg(
         F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count(F.lit(1)) / PART_DOCUMENTS)).cast("int").alias("parts")
     )
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     # A block too large for one task is dealt into parts, and each two parts meet in one task.
     pairs = (
-        members.join(parts, "block")
+        members.join(parts, ["band", "block"])
         .withColumn("part", part)
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where("parts = 1 or part != with")
-        .select(F.col("id").alias("doc_id"), "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+        .select(F.col("id").alias("doc_id"), "band", "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
     )
-    linked = texts.join(pairs, "doc_id").groupBy("block", "low", "high").applyInArrow(compare_block(width, percent), "id long, other long")
+    linked = texts.join(pairs, "doc_id").groupBy("band", "block", "low", "high").applyInArrow(compare_block(width, percent), "id long, other long")
     groups = connected_components(same.unionByName(linked), "id", "other")
     every = found.where(f"kind = {DOCUMENT}").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
     return every.join(groups, every["id"] == groups["node"], "left").select(
