@@ -16,6 +16,13 @@ def calendar_year(ts: Column) -> Column:
     return F.year(ts).cast("int")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds, with fractions, from one wall-clock time to another, whatever the session's time zone."""
+    gap = end - start
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum(F.extract(F.lit(unit), gap).cast("double") * seconds for unit, seconds in parts.items())
+
+
 def timeline_date(year: Column, week: Column) -> Column:
     """1 January of the year plus seven days per week number.
 

@@ -72,46 +72,60 @@ def hashtag_communities(cooccurrence: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-             max_rounds: int = 500) -> DataFrame:
-    """``(node, score)``: weighted PageRank of an undirected graph.
-
-    Each node passes ``damping`` of its score to its neighbours in
-    proportion to edge weight.  Every node of an undirected edge list has at
-    least one edge, so no score leaks and the scores sum to one.  Rounds stop
-    when no score moves by more than ``tolerance`` relative to itself; the
-    distance to the fixed point is then below
-    ``tolerance * damping / (1 - damping)``.
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+                      max_rounds: int = 500) -> DataFrame:
+    """``(node, score)``: PageRank of a directed graph with rows ``(src, dst, weight)``.
+
+    Each node passes ``damping`` of its score along its edges in proportion to
+    their weight; a node without outgoing edges passes it to all nodes alike.
+    Scores sum to one.  Rounds stop when no score moves by more than
+    ``tolerance`` relative to itself; the distance to the fixed point is then
+    below ``tolerance * damping / (1 - damping)``.
     """
-    directed = arcs(edges)
-    totals = directed.groupBy("src").agg(F.sum("weight").alias("total"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     share = frozen(
-        directed.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+        edges.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     )
-    n = share.select("src").distinct().count()
-    base = (1.0 - damping) / n
-    scores = frozen(share.select(F.col("src").alias("node")).distinct().select(
-        "node", F.lit(1.0 / n).alias("score")))
+    ends = share.select(F.col("src").alias("node"), F.lit(False).alias("end")).unionByName(
+        share.select(F.col("dst").alias("node"), F.lit(True).alias("end"))
+    )
+    nodes = frozen(ends.groupBy("node").agg(F.bool_and("end").alias("end")))
+    n, n_ends = nodes.agg(F.count(F.lit(1)), F.count_if("end")).first()
+    scores = nodes.withColumn("score", F.lit(1.0 / max(n, 1)))
+    if not n:
+        return scores.select("node", "score")
+    held = n_ends / n
     for _ in range(max_rounds):
         incoming = (
             share.join(scores, share.src == scores.node)
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("flow"))
         )
+        base = (1.0 - damping + damping * held) / n
         step = frozen(
-            incoming.join(scores.withColumnRenamed("score", "before"), "node").select(
+            scores.withColumnRenamed("score", "before").join(incoming, "node", "left").select(
                 "node",
-                (F.lit(base) + F.lit(damping) * F.col("flow")).alias("score"),
+                "end",
+                (F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("score"),
                 "before",
             )
         )
-        scores = step.select("node", "score")
-        moved = step.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        if moved is None or moved <= tolerance:
-            return scores
+        scores = step.drop("before")
+        moved, held = step.agg(
+            F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")),
+            F.coalesce(F.sum(F.when(F.col("end"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        if moved <= tolerance:
+            return scores.select("node", "score")
     raise RuntimeError(f"scores still move by {moved} after {max_rounds} rounds")
 
 
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+             max_rounds: int = 500) -> DataFrame:
+    """``(node, score)``: weighted PageRank of an undirected graph."""
+    return weighted_pagerank(arcs(edges), damping, tolerance, max_rounds)
+
+
 def ranked(df: DataFrame, score: str, key: str, rank_col: str = "rank") -> DataFrame:
     """Add a global 1-based rank: ``score`` descending, ties by ``key`` ascending.
 

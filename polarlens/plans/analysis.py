@@ -135,6 +135,7 @@ def run_analysis(
     rules: Rules = DEFAULT_RULES,
     resume: bool = False,
     on_commit: Callable[[str, store.Commit], None] | None = None,
+    scores: DataFrame | None = None,
 ) -> StoredRun:
     """Run every stage from the raw tables and store all seven outputs.
 
@@ -142,7 +143,7 @@ def run_analysis(
     the latest attempt goes on if it did not finish, and if its rules and
     input files are those of now: outputs that it completed are kept.
     Otherwise a new attempt computes everything.  Any stage's error
-    propagates.
+    propagates.  ``scores`` of all selected tweets are taken as they are.
     """
     fp = store.fingerprint(input_files(spark, source), rules)
     started = store.latest_commit(spark, target, "_started") if resume and isinstance(source, str) else None
@@ -154,6 +155,8 @@ def run_analysis(
         store.write_record(spark, target, "_started", store.Commit(run_id, target, fp))
     run = StoredRun(target, run_id)
     base = Analysis.from_source(spark, source, rules)
+    if scores is not None:
+        base.__dict__["scores"] = scores
 
     def stage(name: str, build: Callable[[], DataFrame], **write_kw) -> DataFrame:
         if goes_on:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarlens.functions.rules import DEFAULT_RULES, Rules
+from polarlens.functions.rules import DEFAULT_RULES, Rules, contains_any
 from polarlens.functions.sizing import spread
 from polarlens.operators import analytics as A
+from polarlens.operators import dynamics
 from polarlens.operators import graph as G
 from polarlens.operators import hashtags as H
 from polarlens.operators import learning as L
@@ -22,6 +23,7 @@ from polarlens.operators import similarity as S
 from polarlens.operators.selection import select_by_hashtag as _select
 from polarlens.operators.sentiment import clean_and_score
 from polarlens.operators.topics import classify_hashtags as _classify
+from polarlens.operators.topics import is_extreme, linked_tweets, tag_tweets, topic_dimension
 from polarlens.plans.analysis import Analysis, run_analysis
 from polarlens.sources import store
 from polarlens.sources.corpus import load_corpus, row_counts
@@ -448,3 +450,51 @@ def resume_scoring(spark: SparkSession, source, target: str | None = None,
     merged = resume_scores(store.read_output(spark, t, "tweets"), sel, c.lexicon)
     commit = store.write_output(merged, t, "tweets", store.new_run_id())
     return spark.read.parquet(commit.path)
+
+
+# Change over time and under other rules ---------------------------------------------------
+
+
+def topic_sentiment_drift(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weeks in which a topic's mean compound moves unusually far."""
+    a = _an(spark, source, rules)
+    return dynamics.topic_sentiment_drift(A.weekly_mean_compound(a.tweets, a.links))
+
+
+def account_burstiness(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accounts whose selected tweets cluster in short bursts."""
+    a = _an(spark, source, rules)
+    return dynamics.account_burstiness(a.selected, a.corpus.accounts)
+
+
+def rule_change_job(spark: SparkSession, source, terms: tuple[str, ...] | None = None,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Linked and extreme tweets per topic under the selection list of ``rules`` and under ``terms``.
+
+    ``terms`` are those of the topic rules unless given.  Tweets that either
+    list selects are scored once.  Nothing of a stored analysis changes.
+    """
+    c = load_corpus(spark, source)
+    Q.require_valid_lexicon(c.lexicon)
+    other = terms or tuple(t for _, found in rules.topic_rules for t in found)
+    value = F.col("value")
+    lists = c.hashtags.select(
+        F.col("id").alias("hashtag_id"),
+        contains_any(value, rules.selection_terms).alias("old"),
+        contains_any(value, other).alias("new"),
+    ).where("old or new")
+    chosen = c.tweet_hashtags.join(lists, "hashtag_id").groupBy(F.col("tweet_id").alias("id")).agg(
+        F.bool_or("old").alias("old"), F.bool_or("new").alias("new")
+    )
+    posts = c.tweets.select("id", "content").join(chosen, "id", "left_semi")
+    scored = store.frozen(clean_and_score(posts, c.lexicon, c.tweets).join(chosen, "id"))
+    links = tag_tweets(scored, c.tweet_hashtags, _classify(c.hashtags, rules.topic_rules))
+    extreme = is_extreme(F.col("compound"), rules.threshold)
+    counts = linked_tweets(scored, links, ("compound", "old", "new")).groupBy("conspiracy_id").agg(
+        F.count_if("old").alias("old_count"),
+        F.count_if("new").alias("new_count"),
+        F.count_if(F.col("old") & extreme).alias("old_extreme_count"),
+        F.count_if(F.col("new") & extreme).alias("new_extreme_count"),
+    )
+    topics = topic_dimension(spark, rules.topic_labels).select(F.col("id").alias("conspiracy_id"))
+    return topics.join(counts, "conspiracy_id", "left").na.fill(0)

@@ -583,6 +583,37 @@ SELECT CAST(node AS BIGINT) AS hashtag_id, CAST(community_id AS BIGINT) AS commu
        CAST(count(*) OVER (PARTITION BY community_id) AS BIGINT) AS community_size
 FROM comp"""
 
+TOPIC_SENTIMENT_DRIFT = f"""WITH means AS ({WEEKLY_MEAN_COMPOUND}),
+series AS (
+  SELECT conspiracy_id, year, week, mean_compound,
+         lag(mean_compound) OVER (PARTITION BY conspiracy_id ORDER BY year, week) AS previous_mean,
+         stddev_samp(mean_compound) OVER (PARTITION BY conspiracy_id) AS series_stddev
+  FROM means WHERE year IS NOT NULL AND week IS NOT NULL)
+SELECT *, mean_compound - previous_mean AS change FROM series
+WHERE abs(mean_compound - previous_mean) > 2 * series_stddev"""
+
+ACCOUNT_BURSTINESS = f"""WITH {SELECTED_CTE},
+gaps AS (
+  SELECT author_id, epoch_us(happened_at) / 1e6
+         - lag(epoch_us(happened_at)) OVER (PARTITION BY author_id ORDER BY happened_at) / 1e6 AS gap
+  FROM selected WHERE happened_at IS NOT NULL AND author_id IN (SELECT id FROM accounts)),
+sums AS (
+  SELECT author_id AS account_id, count(*) AS tweet_count, avg(gap) AS mean_gap, stddev_pop(gap) AS stddev_gap
+  FROM gaps GROUP BY 1 HAVING count(*) >= 10)
+SELECT *, CASE WHEN mean_gap = 0 THEN 1 ELSE (stddev_gap - mean_gap) / (stddev_gap + mean_gap) END AS burstiness
+FROM sums WHERE mean_gap = 0 OR stddev_gap > mean_gap"""
+
+# Tweets after later deliveries are merged in, each with its number of hashtag links.
+MERGED_POSTS = """WITH latest AS (
+  SELECT * FROM new_posts WHERE post_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY seq DESC) = 1),
+uses AS (SELECT tweet_id, count(*) AS n FROM tweet_hashtags GROUP BY 1)
+SELECT id, content, author_id, happened_at, coalesce(n, 0) AS link_count
+FROM tweets LEFT JOIN uses ON tweet_id = id WHERE id NOT IN (SELECT post_id FROM latest)
+UNION ALL
+SELECT post_id, content, author_id, happened_at, coalesce(len(list_distinct(hashtags)), 0)
+FROM latest WHERE NOT coalesce(removed, false)"""
+
 JOB_SQL: dict[str, str] = {
     "load_corpus": LOAD_CORPUS,
     "select_by_hashtag": SELECT_BY_HASHTAG,
@@ -615,6 +646,8 @@ JOB_SQL: dict[str, str] = {
     "daily_topic_counts": DAILY_TOPIC_COUNTS,
     "weekly_polarity_split": WEEKLY_POLARITY_SPLIT,
     "weekly_mean_compound": WEEKLY_MEAN_COMPOUND,
+    "topic_sentiment_drift": TOPIC_SENTIMENT_DRIFT,
+    "account_burstiness": ACCOUNT_BURSTINESS,
     "polarity_histogram": POLARITY_HISTOGRAM,
     "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE,
     "weekly_change": WEEKLY_CHANGE,

@@ -40,6 +40,16 @@ DECLARED: dict[str, tuple[tuple[str, T.DataType], ...]] = {
         ("boost", DOUBLE),
         ("negates", BOOLEAN),
     ),
+    # Later deliveries of posts; only jobs that merge them read this table.
+    "new_posts": (
+        ("seq", LONG),
+        ("post_id", STRING),
+        ("content", STRING),
+        ("author_id", LONG),
+        ("happened_at", TIMESTAMP_NTZ),
+        ("hashtags", T.ArrayType(STRING)),
+        ("removed", BOOLEAN),
+    ),
 }
 
 # Columns some reports use when a table has them; they are checked the same
@@ -52,7 +62,7 @@ OPTIONAL: dict[str, tuple[tuple[str, T.DataType], ...]] = {
     ),
 }
 
-TABLES = tuple(DECLARED)
+TABLES = ("tweets", "accounts", "hashtags", "tweet_hashtags", "lexicon")
 
 
 class SchemaMismatch(ValueError):

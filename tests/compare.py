@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("tweets", "accounts", "hashtags", "tweet_hashtags", "lexicon")
+TABLES = ("tweets", "accounts", "hashtags", "tweet_hashtags", "lexicon", "new_posts")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
