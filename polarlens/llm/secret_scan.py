@@ -2,8 +2,8 @@
 
 The patterns find assignments to secret-like names, access keys and long
 hexadecimal runs.  A small convolutional network then reads every other long
-token with its surroundings.  It learns from the pattern findings, half of them
-with the telling name blanked out, against ordinary long tokens.  Its threshold
+token with its surroundings.  It learns from the pattern findings, with and
+without the telling name, against prose and tokens that are ordinary for sure.  Tokens of unknown kind, which may be secrets, teach it nothing.  Its threshold
 is the highest one that still finds a required share of held-out findings.
 """
 
@@ -26,7 +26,11 @@ KINDS = ("assign", "access", "hex", "learned")
 # A token worth a look: long, in the alphabet of encoded values, with a digit.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 DIGIT = re.compile(r"[0-9]")
+# Words, numbers and words with a short number, joined by signs as in paths and titles.
+PART = r"(?:(?:[A-Z]?[a-z]{1,20}|[A-Z]{1,12})[0-9]{0,2}|[0-9]+)"
+ORDINARY = re.compile(rf"[./+_-]*{PART}(?:[./+_-]+{PART})*[./+_-]*")
 
+FINDING, PLAIN, PROSE = range(3)  # kinds of examples
 BEFORE, INSIDE, WIDTH = 24, 40, 80  # characters before a token, of it, and in all
 
 
@@ -50,13 +54,21 @@ def other_tokens(text: str, known: list[tuple[int, int, int, int]]) -> list[tupl
     return [(a, b) for a, b in spans if not any(a < k[2] and k[0] < b for k in known)] if known else spans
 
 
-def surroundings(text: str, start: int, end: int, blank_name: bool = False) -> str:
-    """A window of ``WIDTH`` characters: what stands before a token, its first characters, what follows it."""
-    before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
-    if blank_name:
-        before = " " * BEFORE
-    token = text[start : min(end, start + INSIDE)].ljust(INSIDE)
-    return before + token + text[end : end + WIDTH - BEFORE - INSIDE].ljust(WIDTH - BEFORE - INSIDE)
+def window(before: str, token: str, after: str) -> str:
+    """``WIDTH`` characters: the last ones before a token, its first ones, and what follows it."""
+    return before[-BEFORE:].rjust(BEFORE) + token[:INSIDE].ljust(INSIDE) + after[: WIDTH - BEFORE - INSIDE].ljust(WIDTH - BEFORE - INSIDE)
+
+
+def surroundings(text: str, start: int, end: int) -> str:
+    """The window of the token from ``start`` to ``end``."""
+    return window(text[max(0, start - BEFORE) : start], text[start : min(end, start + INSIDE)], text[end : end + WIDTH])
+
+
+def variants(text: str, finding: tuple[int, int, int, int]) -> list[str]:
+    """Windows of a pattern finding: as it stands, and without its name and quotes in both cases of letters."""
+    start, _, end, value = finding
+    before, token, after = text[max(0, start - BEFORE) : start], text[value:end], text[end : end + WIDTH].lstrip("\"'")
+    return [surroundings(text, value, end), window(before, token, after), window(before, token.swapcase(), after)]
 
 
 def encode(windows: list[str]) -> np.ndarray:
@@ -130,34 +142,37 @@ class CharacterNetwork:
 
 
 def train(docs: DataFrame, sample: int = 2000, recall: float = 0.95) -> CharacterNetwork | None:
-    """Train a network on at most ``sample`` findings and as many ordinary tokens, picked by hash.
+    """Train a network on at most ``sample`` findings, ordinary tokens and pieces of prose each, picked by hash.
 
     ``recall`` is the share of held-out findings that the threshold must keep.
-    Returns None if the texts have no finding or no ordinary long token.
+    Returns None if the texts have no finding, or neither ordinary tokens nor prose.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, windows = [], []
+            kinds, windows = [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 known = known_findings(text)
-                for _, _, end, start in known:
-                    for blank in (False, True):
-                        labels.append(1), windows.append(surroundings(text, start, end, blank))
+                for finding in known:
+                    for shown in variants(text, finding):
+                        kinds.append(FINDING), windows.append(shown)
                 for start, end in other_tokens(text, known):
-                    labels.append(0), windows.append(surroundings(text, start, end))
+                    if ORDINARY.fullmatch(text, start, end):
+                        kinds.append(PLAIN), windows.append(surroundings(text, start, end))
                 if not known and len(text) > 60:
                     # Plain prose is the background that long tokens stand in.
-                    labels.append(0), windows.append(surroundings(text, len(text) // 2, len(text) // 2 + 30))
-            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(windows, pa.string())], ["label", "window"])
+                    middle = text[len(text) // 2 :][:30]
+                    if not DIGIT.search(middle):
+                        kinds.append(PROSE), windows.append(surroundings(text, len(text) // 2, len(text) // 2 + 30))
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(windows, pa.string())], ["kind", "window"])
 
-    rows = docs.select("text").where("text is not null").mapInArrow(examples, "label int, window string")
+    rows = docs.select("text").where("text is not null").mapInArrow(examples, "kind int, window string")
     found = []
-    for label in (0, 1):
-        own = rows.where(F.col("label") == label).distinct()
+    for kind in (FINDING, PLAIN, PROSE):
+        own = rows.where(F.col("kind") == kind).distinct()
         found += own.orderBy(F.xxhash64("window"), "window").limit(sample).collect()
-    labels = np.array([r["label"] for r in found])
+    labels = np.array([int(r["kind"] == FINDING) for r in found])
     if len(set(labels)) < 2:
         return None
     network = CharacterNetwork.fresh()
