@@ -3,13 +3,16 @@
 The patterns find assignments to secret-like names, access keys and long
 hexadecimal runs.  A small convolutional network then reads every other long
 token with its surroundings.  It learns from the pattern findings, with and
-without the telling name, against prose and tokens that are ordinary for sure.  Tokens of unknown kind, which may be secrets, teach it nothing.  Its threshold
-is the highest one that still finds a required share of held-out findings.
+without the telling name, against prose and tokens that are ordinary for sure.  Tokens of unknown kind, which may be secrets, teach it nothing.
+
+Its scores are calibrated on held-out tokens.  Its threshold is even odds, or
+lower where a required share of held-out findings would be missed otherwise.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -84,6 +87,29 @@ def encode(windows: list[str]) -> np.ndarray:
     return out
 
 
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def calibration(raw: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that fits the labels best, which are drawn in a little from 0 and 1."""
+    ones = label.sum()
+    aim = np.where(label, (ones + 1) / (ones + 2), 1 / (len(label) - ones + 2))
+    x = np.stack([raw, np.ones(len(raw))], 1)
+
+    def loss(w: np.ndarray) -> float:
+        return float((np.logaddexp(0, x @ w) - aim * (x @ w)).sum())
+
+    w = np.zeros(2)
+    for _ in range(50):
+        p = logistic(x @ w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (p - aim))
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+    return float(w[0]), float(w[1])
+
+
 @dataclass
 class CharacterNetwork:
     """One convolution over characters, the maximum and mean of each filter, and a logistic output."""
@@ -93,6 +119,7 @@ class CharacterNetwork:
     out: np.ndarray
     threshold: float = 1.0
     span: int = 7
+    scale: tuple[float, float] = (1.0, 0.0)  # from raw outputs to calibrated log odds
 
     @classmethod
     def fresh(cls, n_filters: int = 24, span: int = 7) -> CharacterNetwork:
@@ -105,19 +132,26 @@ class CharacterNetwork:
         raw = patches @ self.filters + self.bias
         active = np.maximum(raw, 0)
         pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(x), 1))], 1)
-        return patches, active, pooled, 1 / (1 + np.exp(-np.clip(pooled @ self.out, -30, 30)))
+        return patches, active, pooled, logistic(pooled @ self.out)
 
     def score(self, windows: list[str]) -> np.ndarray:
-        """Probability of each window to hold a secret."""
-        parts = [self._forward(encode(windows[i : i + 512]))[3] for i in range(0, len(windows), 512)]
-        return np.concatenate(parts) if parts else np.zeros(0)
+        """Calibrated probability of each window to hold a secret, among windows mixed as in training."""
+        parts = [self._forward(encode(windows[i : i + 512]))[2] @ self.out for i in range(0, len(windows), 512)]
+        return logistic(np.concatenate(parts) * self.scale[0] + self.scale[1]) if parts else np.zeros(0)
 
     def fit(self, windows: list[str], label: np.ndarray, recall: float, epochs: int = 30) -> None:
-        """Train on three quarters of the windows and set the threshold on the rest."""
+        """Train on about three quarters of the tokens; calibrate and set the threshold on the rest.
+
+        All windows of one token are on the same side.  If either side lacks a
+        kind of window, as with few tokens, all windows serve for both.
+        """
         x = encode(windows)
         random = np.random.default_rng(7)
-        order = random.permutation(len(label))
-        held, own = order[: len(order) // 4], order[len(order) // 4 :]
+        starts = [w[BEFORE : BEFORE + 8].lower().encode("utf-8", "surrogatepass") for w in windows]
+        aside = np.array([zlib.crc32(s) % 4 == 0 for s in starts])
+        held, own = np.flatnonzero(aside), np.flatnonzero(~aside)
+        if min(len(set(label[held])), len(set(label[own]))) < 2:
+            held, own = np.arange(len(label)), np.arange(len(label))
         values = [self.filters, self.bias, self.out]
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         balance = np.where(label, 0.5 / max(label.mean(), 1e-3), 0.5 / max(1 - label.mean(), 1e-3))
@@ -136,15 +170,16 @@ class CharacterNetwork:
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope**2 - square)
                     value -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        found = np.sort(self._forward(x[held])[3][label[held] == 1])
-        # The highest threshold that keeps the recall, and at least even odds.
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
+        self.scale = calibration(np.concatenate([self._forward(x[at])[2] @ self.out for at in np.array_split(held, len(held) // 512 + 1)]), label[held])
+        found = np.sort(self.score([windows[i] for i in held if label[i]]))
+        # What is more likely a secret than not counts, and whatever else the recall requires.
+        self.threshold = min(0.5, float(found[int((1 - recall) * len(found))]))
 
 
 def train(docs: DataFrame, sample: int = 2000, recall: float = 0.95) -> CharacterNetwork | None:
     """Train a network on at most ``sample`` findings, ordinary tokens and pieces of prose each, picked by hash.
 
-    ``recall`` is the share of held-out findings that the threshold must keep.
+    ``recall`` is the share of held-out findings that the threshold keeps at least.
     Returns None if the texts have no finding, or neither ordinary tokens nor prose.
     """
 
