@@ -1,9 +1,11 @@
 """Secrets in texts: fixed patterns, and a character network for what the patterns miss.
 
 The patterns find assignments to secret-like names, access keys and long
-hexadecimal runs.  A small convolutional network then reads every other long
-token with its surroundings.  It learns from the pattern findings, with and
-without the telling name, against prose and tokens that are ordinary for sure.  Tokens of unknown kind, which may be secrets, teach it nothing.
+hexadecimal runs.  A small convolutional network then reads every other token
+that stands after an assignment mark or mixes kinds of characters, with its
+surroundings.  It learns from the pattern findings, with and without the telling
+name, against prose and tokens that are ordinary for sure.  Tokens of unknown
+kind, which may be secrets, teach it nothing.
 
 Its scores are calibrated on held-out tokens.  Its threshold is even odds, or
 lower where a required share of held-out findings would be missed otherwise.
@@ -26,8 +28,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
-# A token worth a look: long, in the alphabet of encoded values, with a digit.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+# A token worth a look has 8 characters or more, and stands after an assignment mark or mixes kinds of characters.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9+/_-]={0,2}")
+MARK = re.compile(r"[:=]\s?[\"']?\Z")
+MIXED = re.compile(r"[0-9][+/_.-]*[A-Za-z]|[A-Za-z][+/_.-]*[0-9]|[a-z][A-Z]")
+STEP = re.compile(r"[^/]{8,}")
 DIGIT = re.compile(r"[0-9]")
 # Words, numbers and words with a short number, joined by signs as in paths and titles.
 PART = r"(?:(?:[A-Z]?[a-z]{1,20}|[A-Z]{1,12})[0-9]{0,2}|[0-9]+)"
@@ -50,10 +55,14 @@ def known_findings(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def other_tokens(text: str, known: list[tuple[int, int, int, int]]) -> list[tuple[int, int]]:
-    """Long tokens that overlap no pattern finding."""
-    if not DIGIT.search(text):
-        return []
-    spans = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
+    """Tokens worth a look that overlap no pattern finding; the steps of a web address count one by one."""
+    spans = []
+    for m in TOKEN.finditer(text):
+        start, end = m.span()
+        if text.startswith("//", start):
+            spans += [s.span() for s in STEP.finditer(text, start, end) if MIXED.search(s[0])]
+        elif MIXED.search(m[0]) or MARK.search(text[max(0, start - 3) : start]):
+            spans.append((start, end))
     return [(a, b) for a, b in spans if not any(a < k[2] and k[0] < b for k in known)] if known else spans
 
 
@@ -68,10 +77,15 @@ def surroundings(text: str, start: int, end: int) -> str:
 
 
 def variants(text: str, finding: tuple[int, int, int, int]) -> list[str]:
-    """Windows of a pattern finding: as it stands, and without its name and quotes in both cases of letters."""
+    """Windows of a pattern finding: as it stands, and without its name and quotes.
+
+    The latter come in both cases of letters, and cut to 8 to 19 characters, as
+    a part of a secret looks like a short one.
+    """
     start, _, end, value = finding
     before, token, after = text[max(0, start - BEFORE) : start], text[value:end], text[end : end + WIDTH].lstrip("\"'")
-    return [surroundings(text, value, end), window(before, token, after), window(before, token.swapcase(), after)]
+    short = token[: 8 + zlib.crc32(token.encode()) % 12]
+    return [surroundings(text, value, end), *(window(before, t, after) for t in (token, token.swapcase(), short, short.swapcase()))]
 
 
 def encode(windows: list[str]) -> np.ndarray:
