@@ -24,7 +24,7 @@ def merkle_tree(docs: DataFrame) -> DataFrame:
 
     ``root`` is a 128-bit hash in hexadecimal.  ``sections`` is an array of node
     hashes, ``paragraphs`` an array of such arrays (one for each section), and
-    ``pieces`` the 16-bit leaf hashes of the whole text in order.  A null text
+    ``pieces`` the 32-bit leaf hashes of the whole text in order.  A null text
     counts as an empty one, which has one section, one paragraph and no piece.
     An existing column ``tree`` is replaced.
     """
@@ -35,7 +35,7 @@ def merkle_tree(docs: DataFrame) -> DataFrame:
 
     leaves = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), pieces))
     sections = F.transform("_paragraphs", _node)
-    short = F.transform(F.flatten(F.flatten("_leaves")), lambda h: h.bitwiseAND(F.lit(0xFFFF)).cast("int"))
+    short = F.transform(F.flatten(F.flatten("_leaves")), lambda h: F.shiftright(h, 32).cast("int"))
     root = F.concat(
         *[F.lpad(F.lower(F.hex(h)), 16, "0") for h in (_node(F.col("_sections")), F.xxhash64(F.lit("second"), F.size("_sections"), "_sections"))]
     )
@@ -52,8 +52,8 @@ def merkle_tree(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint(tree: Column) -> Column:
-    """A tree as text: its root, then four hexadecimal digits for each piece."""
-    leaves = F.transform(tree["pieces"], lambda p: F.lpad(F.lower(F.hex(p)), 4, "0"))
+    """A tree as text: its root, then eight hexadecimal digits for each piece."""
+    leaves = F.transform(tree["pieces"], lambda p: F.right(F.lpad(F.lower(F.hex(p)), 8, "0"), F.lit(8)))
     return F.concat_ws(":", tree["root"], F.array_join(leaves, ""))
 
 

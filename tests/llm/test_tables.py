@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from polarlens.llm.chat import format_conversations
@@ -58,3 +60,14 @@ def test_sources_reach_their_targets(spark):
     slots = sorted({r["slot"] for r in texts})
     assert slots == list(range(len(slots)))
     assert words_taken(*mix_sources(docs.limit(0))).count() == 0
+
+
+def _likeness(spark, left, right):
+    trees = [merkle_tree(spark.createDataFrame([(text,)], "text string")).select(F.col("tree").alias(name)) for name, text in (("a", left), ("b", right))]
+    return trees[0].crossJoin(trees[1]).select(likeness(F.col("a"), F.col("b"))).first()[0]
+
+
+def test_long_texts_with_nothing_in_common_are_not_alike(spark):
+    rng = random.Random(1)
+    left, right = ("".join(rng.choices("abcdefghijklmnopqrst ", k=400_000)) for _ in range(2))
+    assert _likeness(spark, left, right) < 0.01
