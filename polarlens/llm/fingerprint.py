@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A paragraph is cut into its first 6 characters and pieces of 32 after them.
-PIECE = r"(?d)^.{1,6}|.{1,32}"
+# A paragraph is cut after words with certain last letters and after certain signs
+# of scripts without spaces, so pieces line up again after an insertion.  Where
+# none comes in 64 characters, the cut is there.
+PIECE = r"(?d).{0,62}?(?:[nrsаи] |[、。，的のは])|.{1,64}"
 
 
 def _node(children: Column) -> Column:

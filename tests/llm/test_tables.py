@@ -71,3 +71,9 @@ def test_long_texts_with_nothing_in_common_are_not_alike(spark):
     rng = random.Random(1)
     left, right = ("".join(rng.choices("abcdefghijklmnopqrst ", k=400_000)) for _ in range(2))
     assert _likeness(spark, left, right) < 0.01
+
+
+def test_a_word_inserted_early_leaves_texts_alike(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(300)]
+    assert _likeness(spark, " ".join(words), " ".join([*words[:3], "inserted", *words[3:]])) > 0.9
