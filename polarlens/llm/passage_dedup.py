@@ -12,6 +12,10 @@ places.  Neighbouring windows with the same anchor form a context.
    knows how much each suffix shares with the last one it gave out, and compares
    only what lies beyond.
 3. Common prefixes bound which windows can recur; those are compared in full.
+
+An anchor with more open contexts than a task should hold, such as a licence line
+with other text around it in each document, takes another way: hashes of all
+windows in these contexts are exchanged, and all but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -218,6 +222,30 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids[owner], "place": pack(first[owner] + start, size, place[owner] & (2**TAG_BITS - 1))})
 
 
+def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every window in the open contexts of each text."""
+    for batch in slices(batches, "text"):
+        data, offsets = text_bytes(batch.column("text"))
+        lists = batch.column("open")
+        place = lists.flatten().to_numpy()
+        document = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        first, count = unpack(place)
+        owner = np.repeat(np.arange(len(place)), count)
+        start = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        at = offsets[document[owner]] + start
+        hashes = BYTES.spans(BYTES.prefix(data), at, at + LENGTH)
+        places = pack(start, np.ones(len(start), np.int64), place[owner] & (2**TAG_BITS - 1))
+        ids = batch.column("id").to_numpy()[document[owner]]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(places)], ["hash", "id", "place"])
+
+
+def later_windows(windows: DataFrame) -> DataFrame:
+    """Windows whose hash also occurs earlier, as id and place."""
+    at = F.struct("id", "place")
+    earliest = windows.groupBy("hash").agg(F.min(at).alias("earliest"), F.max(at).alias("latest")).where("earliest != latest")
+    return windows.join(earliest, "hash").where(at != F.col("earliest")).select("id", "place")
+
+
 def remove_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the windows at the given places out of each text."""
     for batch in batches:
@@ -241,7 +269,7 @@ def remove_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowd: int = RUN_SUFFIXES) -> DataFrame:
     """Remove every byte inside a 100-byte string that also starts earlier in the collection.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same
@@ -250,7 +278,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the other bytes, for every row.  A null text counts as an empty one.
     A null ``doc_id`` comes last.  Repeated rows keep what the first row with that
-    ``doc_id`` and text keeps.  Other columns are ignored.
+    ``doc_id`` and text keeps.  Other columns are ignored.  ``crowd`` is the
+    number of open contexts with one anchor that a single task takes; it does not
+    change the result.
     """
     text = F.coalesce("text", F.lit(""))
     tag = F.xxhash64(text).bitwiseAND(F.lit(2**TAG_BITS - 1))
@@ -265,17 +295,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .withColumn("earliest", F.first(F.struct("id", "place")).over(same))
         .withColumn("others", F.min("content").over(anchors) != F.max("content").over(anchors))
         .withColumn("repeat", (F.col("known") != 0) | (F.struct("id", "place") != F.col("earliest")))
+        .withColumn("crowded", F.sum(F.when(F.col("repeat"), 0).otherwise(1)).over(anchors) > crowd)
         .where("repeat or others")
     )
     tag_of = F.col("place").bitwiseAND(F.lit(2**TAG_BITS - 1)).alias("tag")
     marks = frozen(
         found.groupBy("id", tag_of).agg(
             F.collect_set(F.when(F.col("repeat"), F.col("place"))).alias("repeats"),
-            F.collect_set(F.when(~F.col("repeat"), F.col("place"))).alias("open"),
+            F.collect_set(F.when(~F.col("repeat") & ~F.col("crowded"), F.col("place"))).alias("open"),
+            F.collect_set(F.when(~F.col("repeat") & F.col("crowded"), F.col("place"))).alias("crowded"),
         )
     )
     release_shuffles(docs.sparkSession)
-    n_open = marks.agg(F.coalesce(F.sum(F.size("open")), F.lit(0))).first()[0]
+    n_open, n_crowded = marks.agg(*(F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in ("open", "crowded"))).first()
     parts = max(1, -(-n_open // RUN_SUFFIXES))
     windows = (
         texts.join(marks.where(F.size("open") > 0), ["id", "tag"])
@@ -283,8 +315,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .select("doc_id", "id", "text", "open")
         .mapInArrow(suffix_runs(parts), RUN_SCHEMA)
         .groupBy("part").applyInArrow(repeated_windows, "id long, place long")
-        .groupBy("id", tag_of).agg(F.collect_set("place").alias("windows"))
     )
+    if n_crowded:
+        crowded = texts.join(marks.where(F.size("crowded") > 0), ["id", "tag"]).select("id", "text", F.col("crowded").alias("open"))
+        windows = windows.union(later_windows(crowded.mapInArrow(single_windows, "hash long, id long, place long")))
+    windows = windows.groupBy("id", tag_of).agg(F.collect_set("place").alias("windows"))
     return (
         texts.join(marks.select("id", "tag", "repeats"), ["id", "tag"], "left").join(windows, ["id", "tag"], "left")
         .select("doc_id", "text", "repeats", "windows")

@@ -81,3 +81,14 @@ def test_repeated_passages_match_a_search_of_all_strings(spark, seed):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_passages(docs).collect()}
     assert found == _without_repeats(rows)
+
+
+@pytest.mark.parametrize("crowd", [0, 5])
+def test_a_line_amid_other_text_in_each_document_needs_no_large_group(spark, crowd):
+    rng = random.Random(3)
+    notice = "".join(rng.choices("abcdefgh ", k=130))
+    other = lambda: "".join(rng.choices("abcdé \n", k=150))
+    rows = [(i, other() + notice + other()) for i in range(60)] + [(60, None), (61, "a" * 400), (62, "a" * 250)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_passages(docs, crowd=crowd).collect()}
+    assert found == _without_repeats(rows)
