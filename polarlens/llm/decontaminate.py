@@ -3,17 +3,29 @@
 The automaton accepts every run of words that occurs in a test item.  Each
 document streams through it word by word; the state always knows the longest
 run that ends at the current word and occurs in an item.
+
+Many items are split into blocks of bounded size.  Each task builds the automaton
+of one block and reads documents against it; what the blocks find is put together
+for each text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarlens.llm.common import wide_hash
+
+BLOCK_WORDS = 200_000  # words of test items in one automaton
+MATCHED = "_spans array<struct<low:int,high:int>>, _items array<string>"
+MATCH = (pa.string(), pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])), pa.list_(pa.string()))
+
 # Letters, digits and everything outside ASCII make words; A-Z count as a-z.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -59,13 +71,6 @@ class SuffixAutomaton:
         self.vocabulary = {word for _, words in items for word in words}
         self.shortest = min([width, *(len(words) for _, words in items if words)])
 
-    @classmethod
-    def restored(cls, parts: dict) -> SuffixAutomaton:
-        """An automaton from its attributes, which travel to the tasks as plain data."""
-        automaton = cls.__new__(cls)
-        automaton.__dict__.update(parts)
-        return automaton
-
     def _state(self, length: int, link: int, following: dict[bytes, int]) -> int:
         self.next.append(following)
         self.link.append(link)
@@ -137,20 +142,27 @@ class SuffixAutomaton:
                 spans.append((low, i + 1))
 
 
-def automata(items: DataFrame, width: int, block_words: int = 1_000_000) -> Iterator[SuffixAutomaton]:
-    """Automata over all items, each of at most ``block_words`` words (or one item), which bounds its memory."""
-    block: list[tuple[str, list[bytes]]] = []
-    size = 0
-    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        words = words_of(row[1])
-        if block and size + len(words) > block_words:
-            yield SuffixAutomaton(block, width)
-            block, size = [], 0
-        if words:
-            block.append((row[0] or "", words))
-            size += len(words)
-    if block:
-        yield SuffixAutomaton(block, width)
+def item_blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str, str]]]:
+    """Ids and texts of all items with words, in blocks of about ``block_words`` words (or one item)."""
+    n_words = F.size(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0)))
+    own = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where(n_words > 0).distinct()
+    total = own.agg(F.sum(n_words.cast("long"))).first()[0] or 0
+    n_blocks = -(-total // block_words)
+    for block in range(n_blocks):
+        yield [tuple(row) for row in own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()]
+
+
+def block_matches(texts: DataFrame, block: Broadcast, width: int) -> DataFrame:
+    """Spans and items that one block finds, for each text (``_key``) with any."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = SuffixAutomaton([(name, words_of(text)) for name, text in block.value], width)
+        for batch in batches:
+            rows = [(key, *automaton.match(words_of(text.as_py()))) for key, text in zip(batch.column("_key").to_pylist(), batch.column("text"))]
+            rows = [(key, [{"low": a, "high": b} for a, b in spans], sorted(found)) for key, spans, found in rows if spans]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(MATCH)], ["_key", "_spans", "_items"])
+
+    return texts.mapInArrow(scan, f"_key string, {MATCHED}")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -173,7 +185,7 @@ def cut(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, keep_text: bool = False) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, keep_text: bool = False, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Words of each document that lie in a passage of a test item.
 
     A passage is ``width`` consecutive words of an item, or the whole of a
@@ -185,26 +197,36 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, keep_
     ``text`` without these passages; else ``text`` is left out.  A null text has
     no words.  Items without words never match; a null ``item_id`` counts as an
     empty one.  Columns of ``docs`` with the names of new ones are replaced.
+    ``block_words`` bounds the memory of a task; it does not change the result.
     """
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(vars(a)) for a in automata(items, width)]
+    blocks = [context.broadcast(block) for block in item_blocks(items, block_words)]
     new = ("n_words", "n_hit", "items")
     others = [c for c in docs.columns if c not in new and (keep_text or c != "text")]
+    source = docs.select("text", *[c for c in others if c != "text"])
+    single = blocks[0] if len(blocks) == 1 else None
+    if len(blocks) > 1:
+        key = F.concat_ws(":", *wide_hash(F.col("text")))
+        texts = docs.where("text is not null").select(key.alias("_key"), "text")
+        matches = reduce(DataFrame.union, [block_matches(texts, block, width) for block in blocks])
+        matches = matches.groupBy("_key").agg(*(F.flatten(F.collect_set(c)).alias(c) for c in ("_spans", "_items")))
+        source = source.withColumn("_key", key).join(matches, "_key", "left").drop("_key")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = [SuffixAutomaton.restored(parts.value) for parts in shared]
+        automaton = SuffixAutomaton([(name, words_of(text)) for name, text in single.value], width) if single else None
         for batch in batches:
             n_words, n_hit, names, texts = [], [], [], []
-            for value in batch.column("text"):
+            gathered = "_spans" in batch.schema.names
+            for i, value in enumerate(batch.column("text")):
                 text = value.as_py()
                 words = words_of(text)
                 spans: list[tuple[int, int]] = []
                 found: set[str] = set()
-                for automaton in own:
-                    more, owners = automaton.match(words)
-                    spans += more
-                    found |= owners
-                spans = merged(spans) if len(own) > 1 else spans
+                if automaton:
+                    spans, found = automaton.match(words)
+                elif gathered:
+                    spans = merged([(s["low"], s["high"]) for s in batch.column("_spans")[i].as_py() or ()])
+                    found = set(batch.column("_items")[i].as_py() or ())
                 n_words.append(len(words))
                 n_hit.append(sum(high - low for low, high in spans))
                 names.append(sorted(found))
@@ -214,7 +236,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10, keep_
             columns += [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(names, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, [*others, *new])
 
-    source = docs.select("text", *[c for c in others if c != "text"])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema]
     return source.mapInArrow(scan, ", ".join([*fields, "n_words long", "n_hit long", "items array<string>"]))
 

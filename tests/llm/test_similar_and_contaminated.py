@@ -80,3 +80,14 @@ def test_passages_go_and_clean_documents_stay(spark):
     found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in find_contamination(docs, items).collect()}
     assert found[3] == (11, 11, ["7"]) and found[2] == (2, 0, []) and found[4] == (0, 0, [])
     assert find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_items_in_several_blocks_give_the_same_result(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(rng.choices("abcdefgh", k=n))
+    tests = [(i, words(rng.choice([5, 12, 30]))) for i in range(40)] + [(40, None), (None, words(12))]
+    rows = [(i, f"{words(20)} {rng.choice(tests[:40])[1]}, {rng.choice(tests[:40])[1]} {words(9)}") for i in range(50)]
+    docs = spark.createDataFrame(rows + rows[:2] + [(60, None), (61, "")], "doc_id long, text string")
+    items = spark.createDataFrame(tests, "item_id long, text string")
+    one, several = (sorted(map(repr, find_contamination(docs, items, keep_text=True, block_words=n).collect())) for n in (10_000, 100))
+    assert one == several and len(one) == 54
