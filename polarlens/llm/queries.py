@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarlens.llm import chat, decontaminate, jaccard_join, language, line_dedup, mixture, passage_dedup, quality, secret_scan
-from polarlens.llm.common import read_table
+from polarlens.llm import chat, decontaminate, exact_dedup, jaccard_join, language, line_dedup, mixture, passage_dedup, quality, secret_scan
+from polarlens.llm.common import lower_ascii, read_table
+
 
 def held_out() -> Column:
     """True for every fourth document, by a checksum of its id; these are kept from training."""
@@ -86,3 +87,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that lie in 100-byte strings seen earlier, with a digest of the rest."""
     result = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text, and a digest of that text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digests = exact_dedup.keyed(docs).select("id", "known", F.col("row").alias("text_row"), F.sha2("text", 256).alias("text_sha256")).distinct()
+    same = F.coalesce("doc_id", F.lit(0)) == F.col("id"), F.col("doc_id").isNotNull() == F.col("known"), F.col("row") == F.col("text_row")
+    return exact_dedup.label_duplicates(docs).join(digests, list(same)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
