@@ -7,7 +7,7 @@ the same deliveries twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarlens.operators.graph import ranked
@@ -45,9 +45,13 @@ def posted_hashtags(versions: DataFrame) -> DataFrame:
     )
 
 
-def merged_hashtags(hashtags: DataFrame, posted: DataFrame) -> DataFrame:
-    """Hashtags with one row more, under a new id, for each posted text that they lack."""
-    last = hashtags.agg(F.max("id")).first()[0] or 0
+def merged_hashtags(hashtags: DataFrame, posted: DataFrame, tweet_hashtags: DataFrame) -> DataFrame:
+    """Hashtags with one row more, under a new id, for each posted text that they lack.
+
+    New ids start above all ids in use, also those that only links name.
+    """
+    used = hashtags.select("id").unionByName(tweet_hashtags.select(F.col("hashtag_id").alias("id")))
+    last = max(used.agg(F.max("id")).first()[0] or 0, 0)
     unknown = posted.select("value").distinct().join(hashtags.select("value"), "value", "left_anti")
     added = ranked(unknown, "value", "value").select((F.lit(last) + F.col("rank")).cast("long").alias("id"), "value")
     return hashtags.select("id", "value").unionByName(added)
@@ -58,3 +62,28 @@ def merged_links(tweet_hashtags: DataFrame, versions: DataFrame, posted: DataFra
     ids = hashtags.where("value is not null").groupBy("value").agg(F.min("id").alias("hashtag_id"))
     kept = tweet_hashtags.join(versions.select(F.col("id").alias("tweet_id")), "tweet_id", "left_anti")
     return kept.select("tweet_id", "hashtag_id").unionByName(posted.join(ids, "value").select("tweet_id", "hashtag_id"))
+
+
+def post_versions(tweets: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every version of every post with the deliveries between which it held.
+
+    ``valid_from`` is the ``seq`` that brought a version, NULL for a post of the
+    first collection.  ``valid_until`` is that of the post's next delivery, also
+    if it brought a removal, and NULL for a version that still holds.  Removals
+    are no versions.
+    """
+    delivered = deliveries.where("post_id is not null")
+    following = F.lead("seq").over(Window.partitionBy("post_id").orderBy("seq"))
+    later = delivered.withColumn("valid_until", following).where("not coalesce(removed, false)").withColumnRenamed("seq", "valid_from")
+    first_change = delivered.groupBy(F.col("post_id").alias("id")).agg(F.min("seq").alias("valid_until"))
+    first = tweets.join(first_change, "id", "left").select(
+        F.col("id").alias("post_id"), F.lit(None).cast("long").alias("valid_from"), "valid_until", "content", "author_id", "happened_at"
+    )
+    return first.unionByName(later.select(*first.columns))
+
+
+def tweets_at(versions: DataFrame, seq: int) -> DataFrame:
+    """The tweets of the corpus as they were after the delivery ``seq``."""
+    return versions.where(
+        (F.col("valid_from").isNull() | (F.col("valid_from") <= seq)) & (F.col("valid_until").isNull() | (F.col("valid_until") > seq))
+    ).select(F.col("post_id").alias("id"), "content", "author_id", "happened_at")

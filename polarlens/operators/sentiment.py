@@ -17,7 +17,11 @@ rows can change a score, and shares are rounded half-up exactly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +43,69 @@ QUESTION_MANY = Decimal("0.96")
 NORMALISATION_ALPHA = 15.0
 CONTRAST_WORD = "but"
 
+# Characters besides the letter itself and its capital that lower-case to it one by one: dotted I and the Kelvin sign.
+ALSO_LOWER_TO = {"i": "\u0130", "k": "\u212A"}
+# Joins the words of a phrase; it counts as white space, so no token contains it.
+PHRASE_JOINT = "\x1f"
+
 VALUE = T.DecimalType(18, 12)
 SUM = T.DecimalType(28, 12)
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
 
+@dataclass(frozen=True)
+class SpecialCases:
+    """Words that the plain rules misjudge.
+
+    A phrase counts as one token with a ``(valence, boost)`` of its own.
+    ``denial`` has no weight right before a sentiment word, and turns words up to
+    ``denial_reach`` places after it.  ``least`` turns the word after it, unless a
+    word of ``not_least`` comes right before ``least``.
+    """
+
+    phrases: tuple[tuple[str, float, float], ...] = (
+        ("to die for", 3, 0),
+        ("the bomb", 3, 0),
+        ("bad ass", 1.5, 0),
+        ("bus stop", 0, 0),
+        ("kiss of death", -1.5, 0),
+        ("yeah right", -2, 0),
+        ("kind of", 0, -0.293),
+    )
+    denial: str = "no"
+    denial_reach: int = 2
+    least: str = "least"
+    not_least: tuple[str, ...] = ("at", "very")
+
+
+SPECIAL_CASES = SpecialCases()
+
+
+def _any_case(word: str) -> str:
+    """A pattern for a lower-case word in any case."""
+    return "".join(f"[{c}{c.upper()}{ALSO_LOWER_TO.get(c, '')}]" if c.isalpha() else f"\\x{{{ord(c):x}}}" for c in word)
+
+
+def join_phrases(words: Column, phrases: list[str]) -> Column:
+    """An array of tokens with those of each phrase joined to one; longer phrases go first, then the leftmost."""
+    text = F.array_join(words, " ")
+    by_length = sorted({tuple(p.split()) for p in phrases}, key=lambda p: (-len(p), p))
+    for size, group in groupby(by_length, len):
+        found = "|".join(" ".join(map(_any_case, p)) for p in group)
+        pattern = f"(?<![^ ])(?=(?:{found})(?![^ ]))" + " ".join(["([^ ]+)"] * size)
+        text = F.regexp_replace(text, pattern, PHRASE_JOINT.join(f"${i + 1}" for i in range(size)))
+    return F.filter(F.split(text, " "), lambda t: t != F.lit(""))
+
+
+def with_phrases(lexicon: DataFrame, special: SpecialCases) -> DataFrame:
+    """The lexicon with one more token for each phrase."""
+    rows = [(PHRASE_JOINT.join(p.split()), float(valence), float(boost), False) for p, valence, boost in special.phrases]
+    columns = ["token", "valence", "boost", "negates"]
+    return lexicon.select(*columns).unionByName(
+        lexicon.sparkSession.createDataFrame(rows, "token string, valence double, boost double, negates boolean")
+    )
+
+
 def _d(x) -> Column:
     return F.lit(Decimal(str(x)))
 
@@ -78,13 +140,20 @@ def _round_share(part: str, total: str) -> Column:
 
 
 def score_sentiment(
-    df: DataFrame, lexicon: DataFrame, id_col: str = "id", text_col: str = "cleaned"
+    df: DataFrame,
+    lexicon: DataFrame,
+    id_col: str = "id",
+    text_col: str = "cleaned",
+    special: SpecialCases | None = None,
 ) -> DataFrame:
     """``(id, neg, neu, pos, compound)`` for every row of ``df``.
 
     ``text_col`` is scored as given.  NULL text gives four NULLs; text
-    without tokens gives four zeros.
+    without tokens gives four zeros.  ``special`` adds rules for phrases and
+    single words; texts without them score the same with and without it.
     """
+    if special:
+        lexicon = with_phrases(lexicon, special)
     lex = lexicon.select(
         F.col("token"),
         F.col("valence").cast(VALUE).alias("valence"),
@@ -102,10 +171,11 @@ def score_sentiment(
     modifiers = broadcast_if_small(modifiers)
 
     text = F.col(text_col)
+    words = tokens(text)
     posts = df.select(
         F.col(id_col).alias("_id"),
         text.isNull().alias("_null"),
-        tokens(text).alias("_tok"),
+        (join_phrases(words, [p[0] for p in special.phrases]) if special else words).alias("_tok"),
         emphasis(text).alias("_e"),
     ).select(
         "_id",
@@ -128,9 +198,12 @@ def score_sentiment(
         F.get(low, pos - 1).alias("_w1"),
         F.get(low, pos - 2).alias("_w2"),
         F.get(low, pos - 3).alias("_w3"),
+        *([F.when(F.col("_word") == special.denial, F.get(low, pos + 1)).alias("_next")] if special else []),
     )
     rows = rows.join(valences, F.col("_word") == F.col("_vt"), "left")
     rows = rows.withColumn("_v", F.coalesce(F.col("_val"), _d(0)).cast(VALUE))
+    if special:
+        rows = deny(rows, valences, special)
     # Only sentiment words carry weight; one row per post is kept so posts
     # without any still reach the aggregate.
     rows = rows.filter((F.col("_v") != 0) | F.col("_pos").isNull() | (F.col("_pos") == 0))
@@ -156,6 +229,9 @@ def score_sentiment(
             F.when(F.coalesce(F.col(f"_ng{i}"), F.lit(False)), (v * _d(NEGATION_FACTOR)).cast(VALUE))
             .otherwise(v),
         )
+    if special:
+        turned = (F.col("_w1") == special.least) & ~F.coalesce(F.col("_w2").isin(*special.not_least), F.lit(False))
+        rows = rows.withColumn("_v", F.when(turned, (v * _d(NEGATION_FACTOR)).cast(VALUE)).otherwise(v))
     place = F.col("_pos") + 1
     but = F.col("_but")
     rows = rows.select(
@@ -199,14 +275,26 @@ def score_sentiment(
     )
 
 
-def clean_and_score(posts: DataFrame, lexicon: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def deny(rows: DataFrame, valences: DataFrame, special: SpecialCases) -> DataFrame:
+    """Give a denial before a sentiment word no weight, and turn the words within its reach."""
+    following = valences.select(F.col("_vt").alias("_nt"), F.lit(True).alias("_weighty"))
+    near = [F.coalesce(F.col(f"_w{i}") == special.denial, F.lit(False)) for i in range(1, special.denial_reach + 1)]
+    v = F.col("_v")
+    return rows.join(following, F.col("_next") == F.col("_nt"), "left").withColumn(
+        "_v", F.when(F.col("_weighty"), _d(0)).when(reduce(or_, near), v * _d(NEGATION_FACTOR)).otherwise(v).cast(VALUE)
+    )
+
+
+def clean_and_score(
+    posts: DataFrame, lexicon: DataFrame, source: DataFrame | None = None, special: SpecialCases | None = None
+) -> DataFrame:
     """Scores of ``(id, content)`` rows: content cleaned, then scored.
 
     ``source`` is the table scan the posts come from, used only to decide
     whether a small input needs spreading over the cores.
     """
     cleaned = spread(posts, "id", source).select("id", clean_text(F.col("content")).alias("cleaned"))
-    return score_sentiment(cleaned, lexicon)
+    return score_sentiment(cleaned, lexicon, special=special)
 
 
 def attach_scores(tweets: DataFrame, scores: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -146,6 +147,17 @@ def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(commit.path)
 
 
+def stored_once(spark: SparkSession, target: str, name: str, fp: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored output if ``fp`` tells that the same inputs made it, else a new version from ``build``.
+
+    With an empty ``fp`` the inputs are unknown, and the output is always built.
+    """
+    done = latest_commit(spark, target, name) if fp else None
+    if done is None or done.fingerprint != fp:
+        done = write_output(build(), target, name, new_run_id(), fp)
+    return spark.read.parquet(done.path)
+
+
 def stored_row_counts(spark: SparkSession, commits: dict[str, Commit], label: str = "output_name") -> DataFrame:
     """One row per stored output with the rows read back from storage."""
     parts = [
