@@ -72,6 +72,36 @@ def hashtag_communities(cooccurrence: DataFrame) -> DataFrame:
     )
 
 
+def core_numbers(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b") -> DataFrame:
+    """``(node, core, neighbours)``: the greatest k for which a node has k neighbours in a group where all have k.
+
+    Each node starts with its number of neighbours as the estimate.  A round
+    lowers it to the greatest k for which at least k neighbours still have k or
+    more, and the last round changes nothing (Montresor, De Pellegrini and
+    Miorandi, 2013).  Neighbours with equal estimates are counted before a node's
+    own are put in order, so a node with very many neighbours costs one row per
+    different estimate.
+    """
+    both = frozen(arcs(edges.withColumn("_one", F.lit(1)), a, b, "_one").where("src != dst").select("src", "dst").distinct())
+    state = frozen(both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")))
+    down = Window.partitionBy("node").orderBy(F.desc("level"))
+    while True:
+        known = state.select(F.col("node").alias("dst"), F.col("core").alias("level"))
+        levels = both.join(known, "dst").groupBy(F.col("src").alias("node"), "level").agg(F.count(F.lit(1)).alias("n"))
+        reached = levels.withColumn("k", F.least("level", F.sum("n").over(down))).groupBy("node").agg(F.max("k").alias("k"))
+        step = frozen(state.join(reached, "node").select("node", "neighbours", F.least("core", "k").alias("core"), (F.col("k") < F.col("core")).alias("moved")))
+        state = step.drop("moved")
+        if step.where("moved").isEmpty():
+            return state.select("node", "core", "neighbours")
+
+
+def co_use_cores(cooccurrence: DataFrame) -> DataFrame:
+    """How deep in the core of the co-use graph each hashtag lies, and its number of neighbours."""
+    return core_numbers(cooccurrence).select(
+        F.col("node").alias("hashtag_id"), F.col("core").cast("int").alias("core"), F.col("neighbours").alias("neighbour_count")
+    )
+
+
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
                       max_rounds: int = 500) -> DataFrame:
     """``(node, score)``: PageRank of a directed graph with rows ``(src, dst, weight)``.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from polarlens.functions.rules import DEFAULT_RULES, Rules
 from polarlens.functions.text import clean_text
-from polarlens.operators import campaigns
+from polarlens.operators import campaigns, dynamics, itemsets
 from polarlens.operators import deliveries as D
 from polarlens.operators.quality import require_valid_lexicon
 from polarlens.operators.selection import selected_tweets
@@ -143,3 +143,16 @@ def retweet_influence(spark: SparkSession, source, target: str | None = None, ru
     """Influence of handles in the network of who retweets whom on selected tweets."""
     merged, _ = merge_deliveries(spark, source, target)
     return campaigns.retweet_influence(store.frozen(campaigns.retweet_edges(_selected(merged, rules), merged.accounts)))
+
+
+def hashtag_itemsets(spark: SparkSession, source, target: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Sets of three or more hashtags that at least five selected tweets carry together."""
+    merged, _ = merge_deliveries(spark, source, target)
+    return itemsets.hashtag_itemsets(_selected(merged, rules), merged.tweet_hashtags, merged.hashtags)
+
+
+def sentiment_periods(spark: SparkSession, source, target: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The periods of each topic's history between which its mean sentiment changed lastingly."""
+    merged, _ = merge_deliveries(spark, source, target)
+    a = Analysis(spark, merged, rules)
+    return dynamics.sentiment_periods(a.tweets, a.links)

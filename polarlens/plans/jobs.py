@@ -377,6 +377,11 @@ def hashtag_communities(spark: SparkSession, source, rules: Rules = DEFAULT_RULE
     return G.hashtag_communities(_cooccurrence(spark, source, rules))
 
 
+def co_use_cores(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hashtags by how deep they lie in the tightly knit core of the co-use graph."""
+    return G.co_use_cores(_cooccurrence(spark, source, rules))
+
+
 def hashtag_pagerank(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weighted PageRank of hashtags in the co-use graph, with global ranks."""
     return G.hashtag_pagerank(_cooccurrence(spark, source, rules))
@@ -415,6 +420,11 @@ def topic_classifier(spark: SparkSession, source, rules: Rules = DEFAULT_RULES)
     return L.topic_classifier(a.corpus.tweets, a.links, a.selected, len(rules.topic_rules))
 
 
+def text_themes(spark: SparkSession, source, rules: Rules = DEFAULT_RULES, themes: int = 12) -> DataFrame:
+    """Themes that recur in the cleaned text of selected tweets, whatever their hashtags."""
+    return L.text_themes(_an(spark, source, rules).selected, themes)
+
+
 def account_clustering(spark: SparkSession, source, rules: Rules = DEFAULT_RULES, k: int = 8) -> DataFrame:
     """Accounts clustered by their per-topic extreme and neutral shares."""
     a = _an(spark, source, rules)
@@ -498,3 +508,11 @@ def rule_change_job(spark: SparkSession, source, terms: tuple[str, ...] | None =
     )
     topics = topic_dimension(spark, rules.topic_labels).select(F.col("id").alias("conspiracy_id"))
     return topics.join(counts, "conspiracy_id", "left").na.fill(0)
+
+
+def author_sketches(spark: SparkSession, source, target: str | None = None, rules: Rules = DEFAULT_RULES, days: int = 28) -> DataFrame:
+    """Distinct authors of each topic over the last ``days``, from a stored sketch per topic and day alone."""
+    a = _an(spark, source, rules)
+    sketches = dynamics.author_sketches(a.corpus.tweets, a.links)
+    commit = store.write_output(sketches, _target(spark, source, target), "author_sketches", store.new_run_id())
+    return dynamics.active_authors(spark.read.parquet(commit.path), days)

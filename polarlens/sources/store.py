@@ -59,19 +59,30 @@ def _join(*parts: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Without that setting, a folder given to ``setCheckpointDir`` is used.  A
-    session on one machine falls back to its SQL warehouse folder; on a
+    Without that setting, the folder given to ``setCheckpointDir`` is used, which
+    is the same in every session that gets it.  A session on one machine falls back to its SQL warehouse folder; on a
     cluster that could be a folder of one machine only, so it is an error.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = sc.getConf().get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
+    if sc.getCheckpointDir():
+        return folder_of_all_sessions(sc.getCheckpointDir())
     if not (sc.master == "local" or sc.master.startswith("local[")):
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
 
 
+def folder_of_all_sessions(checkpoints: str) -> str:
+    """The folder that a checkpoint folder was set to.
+
+    Spark adds one of its own for each session, and :func:`ensure_checkpoint_dir`
+    one for lineage.
+    """
+    return checkpoints.rstrip("/").rpartition("/")[0].removesuffix("/lineage")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
@@ -103,10 +114,14 @@ def write_output(
     partition_by: tuple[str, ...] = (),
     sort_within: tuple[str, ...] = (),
 ) -> Commit:
-    """Write ``df`` as a new version of output ``name`` and commit it."""
+    """Write ``df`` as a new version of output ``name`` and commit it.
+
+    With ``sort_within``, each part of ``partition_by`` becomes one ordered file.
+    """
     spark = df.sparkSession
     path = _join(target, name, run_id)
-    writer_df = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
+    whole = df.repartition(*partition_by) if partition_by and sort_within else df
+    writer_df = whole.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -228,6 +228,60 @@ def top_hashtags_from_counts(counts: DataFrame, hashtags: DataFrame, topics: Dat
     )
 
 
+# Posting sessions of accounts ------------------------------------------------------------------
+
+
+def merge_sessions(sessions: DataFrame, pause: str, *within: Column) -> DataFrame:
+    """Join sessions of an account that are less than ``pause`` apart; a tweet is a session of its own length zero.
+
+    ``within`` limits the work to parts of an account's sessions.  The result
+    does not depend on the order or the grouping in which sessions are joined.
+    """
+    order = Window.partitionBy("account_id", *within).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = before.isNull() | (F.col("started_at") >= before + F.expr(f"interval {pause}"))
+    numbered = sessions.withColumn("_number", F.count_if(starts).over(order))
+    return numbered.groupBy("account_id", *within, "_number").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("tweet_count").alias("tweet_count")
+    ).select(*SESSION_COLUMNS)
+
+
+SESSION_COLUMNS = ("account_id", "started_at", "ended_at", "tweet_count")
+
+
+def stream_account_sessions(tweets: DataFrame, target: str, checkpoint: str, pause: str = "30 minutes",
+                            once: bool = True) -> StreamingQuery:
+    """Keep ``<target>/account_sessions`` current: stretches in which an account never pauses for ``pause``.
+
+    A late tweet, however old, may extend a session or join two, so each batch
+    is joined with the stored sessions of its accounts; those of other accounts
+    are copied as they are.  Within a batch, the tweets of each account and day
+    are joined first, so the busiest account spreads over many tasks.
+    """
+    spark = tweets.sparkSession
+    name = "account_sessions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if _already_folded(spark, target, name, batch_id, checkpoint):
+            return
+        single = batch.where("author_id is not null and happened_at is not null").select(
+            F.col("author_id").alias("account_id"), F.col("happened_at").alias("started_at"),
+            F.col("happened_at").alias("ended_at"), F.lit(1).cast("long").alias("tweet_count"),
+        )
+        fresh = store.frozen(merge_sessions(single, pause, F.to_date("started_at")))
+        previous = store.latest_commit(spark, target, name)
+        if previous is None:
+            merged = merge_sessions(fresh, pause)
+        else:
+            stored, accounts = spark.read.parquet(previous.path), fresh.select("account_id").distinct()
+            touched = stored.join(accounts, "account_id", "left_semi").unionByName(fresh)
+            merged = stored.join(accounts, "account_id", "left_anti").unionByName(merge_sessions(touched, pause))
+        _fold(spark, target, name, batch_id, merged, checkpoint)
+
+    writer = tweets.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer).start()
+
+
 # Distinct links stored once ----------------------------------------------------------------------
 
 

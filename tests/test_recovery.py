@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -13,17 +14,26 @@ from polarlens.sources.corpus import load_corpus
 from polarlens.streaming.jobs import TWEET_SCHEMA, read_stream, run_to_end, stream_sentiment_scoring, stored_stream_table
 
 
+def copy(source: str, target: str) -> None:
+    """Copy a file or folder without its modes, so that a copy of a read-only one can be changed."""
+    if not os.path.isdir(source):
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        shutil.copyfile(source, target)
+        return
+    for name in os.listdir(source):
+        copy(f"{source}/{name}", f"{target}/{name}")
+
+
 def test_resuming_never_mixes_attempts(spark, data_dir, scratch):
-    source, target = f"{scratch}/in", f"{scratch}/out"
-    shutil.copytree(f"{data_dir}/sf0.001", source)
-    run_analysis(spark, source, target)
-    tweets = spark.read.parquet(f"{source}/tweets.parquet")
+    old, source, target = f"{scratch}/old", f"{scratch}/in", f"{scratch}/out"
+    copy(f"{data_dir}/sf0.001", old)
+    run_analysis(spark, old, target)
+    for name in os.listdir(old):
+        if name != "tweets.parquet":
+            copy(f"{old}/{name}", f"{source}/{name}")
+    tweets = spark.read.parquet(f"{old}/tweets.parquet")
     more = tweets.selectExpr("concat('9', id) as id", "content", "author_id", "happened_at")
-    grown = f"{scratch}/grown.parquet"
-    tweets.unionByName(more).coalesce(1).write.parquet(grown)
-    shutil.copytree(grown, f"{source}/more")
-    shutil.move(f"{source}/tweets.parquet", f"{scratch}/old.parquet")
-    shutil.move(f"{source}/more", f"{source}/tweets.parquet")
+    tweets.unionByName(more).coalesce(1).write.parquet(f"{source}/tweets.parquet")
 
     def stop(name, commit):
         raise InterruptedError(name)
@@ -32,8 +42,10 @@ def test_resuming_never_mixes_attempts(spark, data_dir, scratch):
         run_analysis(spark, source, target, on_commit=stop)
     resumed = run_analysis(spark, source, target, resume=True)
     fresh = run_analysis(spark, source, f"{scratch}/fresh")
-    rows = lambda run: {r["output_name"]: r["row_count"] for r in run.row_counts(spark).collect()}
-    assert rows(resumed) == rows(fresh)
+    assert resumed.commits.keys() == fresh.commits.keys()
+    for name, commit in resumed.commits.items():
+        got, want = spark.read.parquet(commit.path), spark.read.parquet(fresh.commits[name].path)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
 
 
 def test_a_new_stream_cannot_write_to_the_target_of_another(spark, data_dir, scratch):
