@@ -4,6 +4,9 @@ A text is a tree: sections (separated by an empty line) hold paragraphs
 (lines), and paragraphs hold short pieces.  Every node hashes its children, so
 equal roots mean equal texts, and the nodes that differ show where two versions
 of a document diverge.
+
+A piece ends where the hash of a word and the one before it says so.  Pieces
+therefore line up again soon after an insertion, in any language.
 """
 
 from __future__ import annotations
@@ -11,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A paragraph is cut after words with certain last letters and after certain signs
-# of scripts without spaces, so pieces line up again after an insertion.  Where
-# none comes in 64 characters, the cut is there.
-PIECE = r"(?d).{0,62}?(?:[nrsаи] |[、。，的のは])|.{1,64}"
+# Words with the space after them; each letter of a script without spaces is a word of its own.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[^ {UNSPACED}]{{1,64}} ?|[ {UNSPACED}]"
+# One word in so many ends a piece, on average, and fewer of those with one letter, as their pieces would be very short.
+WORDS_A_PIECE, LETTERS_A_PIECE = 4, 16
 
 
 def _node(children: Column) -> Column:
@@ -32,8 +36,15 @@ def merkle_tree(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
+    def ended(word: Column, before: Column) -> Column:
+        """The word, and a line end if a piece ends with it."""
+        one_in = F.when(F.length(word) > 1, WORDS_A_PIECE).otherwise(LETTERS_A_PIECE)
+        return F.when(F.pmod(F.xxhash64(before, word), one_in) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+
     def pieces(paragraph: Column) -> Column:
-        return F.transform(F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
+        words = F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))
+        cut = F.split(F.array_join(F.zip_with(words, F.concat(F.array(F.lit("")), words), ended), ""), "\n")
+        return F.transform(F.filter(cut, lambda p: p != ""), lambda p: F.xxhash64(p))
 
     leaves = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), pieces))
     sections = F.transform("_paragraphs", _node)

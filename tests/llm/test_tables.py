@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from polarlens.llm.chat import format_conversations
@@ -77,3 +78,11 @@ def test_a_word_inserted_early_leaves_texts_alike(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(300)]
     assert _likeness(spark, " ".join(words), " ".join([*words[:3], "inserted", *words[3:]])) > 0.9
+
+
+@pytest.mark.parametrize("letters", ["aeinrst", "bcdlmoq", "αβγδεζ", "ابتثجح", "कखगघचछ", "가나다라마바", "的一是在不了有和人这中大为上个国"])
+def test_a_word_inserted_early_leaves_texts_alike_in_any_script(spark, letters):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(300)]
+    space = "" if "的" in letters else " "
+    assert _likeness(spark, space.join(words), space.join([*words[:3], words[9], *words[3:]])) > 0.9
