@@ -132,8 +132,8 @@ def label_duplicates(docs: DataFrame, prime: int = PRIME) -> DataFrame:
     group = [*PRINT, "other"]
     best = F.max(F.struct("known", "id"))
     groups = prints.groupBy(*group).agg(best.alias("best"), F.sum("copies").alias("group_size"), F.count(F.lit(1)).alias("n"))
-    # Most texts are alone in their group and need no join.
-    shared = groups.where("n > 1").withColumnsRenamed({c: f"_{c}" for c in group}).drop("n")
+    # Most texts are alone in their group and need no join.  Stored rows let Spark split the largest group in the join.
+    shared = frozen(groups.where("n > 1").withColumnsRenamed({c: f"_{c}" for c in group}).drop("n"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) if c == "other" else F.col(c) == F.col(f"_{c}") for c in group]
     labelled = prints.join(shared, same, "left").select(
         *ROW, "copies", F.coalesce("best", F.struct("known", "id")).alias("best"), F.coalesce("group_size", "copies").alias("group_size")
