@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -63,7 +65,10 @@ def other_tokens(text: str, known: list[tuple[int, int, int, int]]) -> list[tupl
             spans += [s.span() for s in STEP.finditer(text, start, end) if MIXED.search(s[0])]
         elif MIXED.search(m[0]) or MARK.search(text[max(0, start - 3) : start]):
             spans.append((start, end))
-    return [(a, b) for a, b in spans if not any(a < k[2] and k[0] < b for k in known)] if known else spans
+    if not known:
+        return spans
+    starts, reach = [k[0] for k in known], list(accumulate((k[2] for k in known), max))
+    return [(a, b) for a, b in spans if not (n := bisect_left(starts, b)) or reach[n - 1] <= a]
 
 
 def window(before: str, token: str, after: str) -> str:
@@ -217,10 +222,9 @@ def train(docs: DataFrame, sample: int = 2000, recall: float = 0.95) -> Characte
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(windows, pa.string())], ["kind", "window"])
 
     rows = docs.select("text").where("text is not null").mapInArrow(examples, "kind int, window string")
-    found = []
-    for kind in (FINDING, PLAIN, PROSE):
-        own = rows.where(F.col("kind") == kind).distinct()
-        found += own.orderBy(F.xxhash64("window"), "window").limit(sample).collect()
+    order = F.xxhash64("window"), F.col("window")
+    first = F.row_number().over(Window.partitionBy("kind").orderBy(*order))
+    found = rows.distinct().withColumn("number", first).where(F.col("number") <= sample).orderBy("kind", "number").collect()
     labels = np.array([int(r["kind"] == FINDING) for r in found])
     if len(set(labels)) < 2:
         return None
@@ -234,8 +238,9 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame
 
     Positions count code points, ends exclusive.  Kinds are ``assign``,
     ``access``, ``hex`` and, where the network finds a secret that no pattern
-    does, ``learned``.  A null text counts as an empty one.  ``text`` is left
-    out, and an existing column ``findings`` is replaced.
+    does, ``learned``.  A null text counts as an empty one.  Time grows with the
+    length of a text, however long.  ``text`` is left out, and an existing column
+    ``findings`` is replaced.
     """
     others = [c for c in docs.columns if c not in ("text", "findings")]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
