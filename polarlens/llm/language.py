@@ -7,6 +7,7 @@ over the words, with a penalty for each switch, labels spans of mixed text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarlens.llm.text_arrays import by_position, each_on_own_line, runs, slices, text_bytes
+from polarlens.llm.text_arrays import by_position, chunks, each_on_own_line, parts, runs, slices, text_bytes
 
 TABLE = 1 << 16
 # First UTF-8 bytes of the letters of each script.
@@ -30,6 +31,7 @@ SCRIPTS = {
 SCRIPT = np.full(256, len(SCRIPTS), np.uint8)
 for _number, _bytes in enumerate(SCRIPTS.values()):
     SCRIPT[list(_bytes)] = _number
+NO_LETTER = re.compile(r"[^A-Za-z\u0080-\U0010FFFF]")
 # Letters as they are, A-Z in lower case, everything else in ASCII as a blank.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint8)
 
@@ -54,27 +56,61 @@ class LanguageModel:
     scripts: np.ndarray  # 0 where a language (columns) uses a script (rows), else a large penalty
     switch: float = 12.0
 
+    def word_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score of each word in each language, length of each word, and bounds of the words of each text."""
+        scores, sizes, bounds = [], [], np.zeros(1, np.int64)
+        for part in parts(texts, NO_LETTER):
+            code, starts, ends, script, bounds = trigrams(part)
+            edges = np.stack([starts, ends], 1).ravel()
+            found = [np.add.reduceat(np.append(column[code], 0), edges)[::2] if len(edges) else edges for column in self.scores.T]
+            scores.append(np.stack(found, 1) + self.scripts[script])
+            sizes.append(ends - starts)
+        size = np.concatenate(sizes)
+        return np.concatenate(scores), size, bounds if len(sizes) == 1 else np.array([0, len(size)])
+
+    def after(self, best: np.ndarray) -> np.ndarray:
+        """Best score of paths, by the language of their last word, before they take the next one in each language."""
+        return np.maximum(best, best.max(-1, keepdims=True) - self.switch)
+
     def label_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Language number and length of each word, and the bounds of the words of each text."""
-        code, starts, ends, script, bounds = trigrams(texts)
-        if not len(starts):
-            return starts, starts, bounds
-        total = np.stack(
-            [np.add.reduceat(np.append(column[code], 0), np.stack([starts, ends], 1).ravel())[::2] for column in self.scores.T], 1
-        ) + self.scripts[script]
-        best = total.copy()
-        moved = np.zeros(total.shape, bool)
-        steps = list(by_position(np.diff(bounds), bounds[:-1]))
+        """Language number and length of each word, and the bounds of the words of each text.
+
+        Very long texts are cut into chunks.  A first walk finds the best path
+        through each chunk for each pair of languages at its ends, so that all
+        chunks can be labelled side by side as one text.
+        """
+        best, sizes, bounds = self.word_scores(texts)
+        start, end, place, several = chunks(bounds)
+        long, languages = np.flatnonzero(several), len(self.names)
+        moved = np.zeros(best.shape, bool)
+        if len(long):
+            through = np.where(np.eye(languages, dtype=bool), 0.0, -np.inf) + np.zeros((len(long), 1, 1))
+            for rows, at in by_position(end[long] - start[long], start[long]):
+                through[rows] = best[at][:, None, :] + self.after(through[rows])
+            for chunk, path in zip(long, through):
+                state = np.zeros(languages) if place[chunk] == 0 else state
+                if place[chunk]:
+                    moved[start[chunk]] = state.max() - self.switch > state
+                    best[start[chunk]] += self.after(state)
+                state = (state[:, None] + path).max(0)
+        steps = list(by_position(end - start, start))
         for _, at in steps[1:]:
             stay = best[at - 1]
-            change = stay.max(1, keepdims=True) - self.switch
-            moved[at] = change > stay
-            best[at] = total[at] + np.maximum(stay, change)
+            moved[at] = stay.max(1, keepdims=True) - self.switch > stay
+            best[at] += self.after(stay)
         label = best.argmax(1)  # where a path ends, or switches
+        if len(long):
+            came = np.tile(np.arange(languages), (len(long), 1))  # language before a chunk, for each one at its end
+            for rows, at in reversed(list(by_position(end[long] - start[long], start[long]))):
+                switched = np.take_along_axis(moved[at], came[rows], 1)
+                came[rows] = np.where(switched, label[at - 1][:, None], came[rows])
+            for chunk, origin in zip(long[::-1], came[::-1]):
+                if place[chunk]:
+                    label[start[chunk] - 1] = origin[label[end[chunk] - 1]]
         for _, at in steps[:0:-1]:
             kept = ~moved[at, label[at]]
             label[at[kept] - 1] = label[at[kept]]
-        return label, ends - starts, bounds
+        return label, sizes, bounds
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -119,8 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``spans`` lists the language, first word and number of words of each span.
     ``lang_pred`` is the language with most letters and ``score`` its share of
     them.  A text that is null or has no letter is ``und`` with score 0, as is
-    every text if the model knows no language.  Existing columns of these names
-    are replaced; ``text`` is left out.
+    every text if the model knows no language.  A very long text is read in parts.
+    Existing columns of these names are replaced; ``text`` is left out.
     """
     new = ("lang_pred", "score", "spans")
     others = [c for c in docs.columns if c not in (*new, "text")]

@@ -9,6 +9,7 @@ documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarlens.llm.text_arrays import NOT_BLANK, SpanHash, by_position, each_on_own_line, mix, runs, slices, text_bytes
+from polarlens.llm.text_arrays import NOT_BLANK, SpanHash, by_position, chunks, each_on_own_line, mix, parts, runs, slices, text_bytes
 
 KINDS = {"upper": range(65, 91), "digit": range(48, 58), "mark": b"#$%&*|<>{}[]\\^~=_@+", "stop": b"!?", "comma": b".,;:'\"()-"}
 WORDS = SpanHash(23)
 N_FEATURES = 12
+LINE_END = re.compile("\n")
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,20 +79,44 @@ class LineField:
         """Log odds that a line passes to the next one."""
         return np.logaddexp(odds + self.stay[1], 0) - np.logaddexp(odds, self.stay[0])
 
-    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log odds that each line is good, and the messages from the line before and the line after."""
-        own = features @ self.weights
-        before, after = np.zeros(len(own)), np.zeros(len(own))
-        steps = list(by_position(np.diff(bounds), bounds[:-1]))
-        for _, at in steps[1:]:
-            before[at] = self._pass_on(own[at - 1] + before[at - 1])
-        for _, at in steps[:0:-1]:
-            after[at - 1] = self._pass_on(own[at] + after[at])
+    def _messages(self, own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What each line hears from all lines before it in its text, as log odds.
+
+        A line's message is a ratio of two linear functions of the one before, so
+        a chunk of a long text acts as a product of small matrices.  These tell
+        what each chunk hears first; then all chunks are walked at once.
+        """
+        message = np.zeros(len(own))
+        start, end, place, several = chunks(bounds)
+        long = np.flatnonzero(several)
+        if len(long):
+            good, bad = np.exp(self.stay[1]), np.exp(self.stay[0])
+            through = np.tile(np.eye(2), (len(long), 1, 1))
+            for rows, at in by_position(end[long] - start[long], start[long]):
+                weight = np.exp(np.clip(own[at], -300, 300))
+                step = np.stack([good * weight, np.ones(len(at)), weight, np.full(len(at), bad)], 1).reshape(-1, 2, 2)
+                step = step @ through[rows]
+                through[rows] = step / step.max((1, 2), keepdims=True)
+            state = np.ones(2)
+            for chunk, passed in zip(long, through):
+                if place[chunk] == 0:
+                    state = np.ones(2)
+                message[start[chunk]] = np.log(state[0]) - np.log(state[1])
+                state = passed @ state
+                state /= state.max()
+        for _, at in list(by_position(end - start, start))[1:]:
+            message[at] = self._pass_on(own[at - 1] + message[at - 1])
+        return message
+
+    def marginals(self, own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds that each line is good, and the messages from the lines before and the lines after."""
+        before = self._messages(own, bounds)
+        after = self._messages(own[::-1], len(own) - bounds[::-1])[::-1]
         return own + before + after, before, after
 
-    def score(self, features: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Quality of each document, and the probability that each line is good."""
-        odds = np.clip(self.marginals(features, bounds)[0], -30, 30)
+    def score(self, own: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Quality of each document, and the probability that each line is good, from what each line says for itself."""
+        odds = np.clip(self.marginals(own, bounds)[0], -30, 30)
         good = 1 / (1 + np.exp(-odds))
         document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         weight = length + 1
@@ -98,6 +124,27 @@ class LineField:
         share = np.clip(share, 1e-6, 1 - 1e-6)
         return 1 / (1 + np.exp(-self.slope * np.log(share / (1 - share)) - self.offset)), good
 
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Quality of each text, the probability that each line is good, and the bounds of the lines of each text.
+
+        Of the features, only what they say for a line and its neighbours is kept,
+        so a very long text is read in parts.
+        """
+        said, lengths, bounds = [], [], np.zeros(1, np.int64)
+        for part in parts(texts, LINE_END):
+            values, length, bounds = line_features(part)
+            said.append(values @ self.weights.reshape(3, -1).T)
+            lengths.append(length)
+        said, length = np.concatenate(said), np.concatenate(lengths)
+        if len(lengths) > 1:
+            bounds = np.array([0, len(length)])
+        own, first = said[:, 0].copy(), np.zeros(len(said) + 1, bool)
+        first[bounds] = True
+        inner = np.flatnonzero(~first[:-1])
+        own[inner] += said[inner - 1, 1]
+        own[inner - 1] += said[inner, 2]
+        return *self.score(own, length, bounds), bounds
+
     def fit(self, features: np.ndarray, length: np.ndarray, bounds: np.ndarray, label: np.ndarray, steps: int = 250) -> None:
         """Maximise the likelihood of line labels, which each document hands to its lines, then calibrate."""
         counts = np.diff(bounds)
@@ -110,9 +157,9 @@ class LineField:
         inner = np.flatnonzero(~first)
         for step in range(1, steps + 1):
             self.weights, self.stay = value[:-2], value[-2:]
-            odds, before, after = self.marginals(features, bounds)
-            good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             own = features @ self.weights
+            odds, before, after = self.marginals(own, bounds)
+            good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             left, right = (own + before)[inner - 1], (own + after)[inner]
             table = np.stack([np.full(len(inner), self.stay[0]), right, left, left + right + self.stay[1]])
             table = np.exp(table - table.max(0))
@@ -124,7 +171,7 @@ class LineField:
             value = value + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         self.weights, self.stay = value[:-2], value[-2:]
         self.slope, self.offset = 1.0, 0.0
-        score = self.score(features, length, bounds)[0]
+        score = self.score(features @ self.weights, length, bounds)[0]
         x = np.stack([np.log(score / (1 - score)), np.ones(len(score))], 1)
         w = np.array([1.0, 0.0])
         for _ in range(50):
@@ -172,15 +219,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> LineField:
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is better) and ``good_lines``, the probability of each line to be good.
 
-    A null text counts as an empty one, which has one empty line.  Existing
-    columns of these names are replaced.
+    A null text counts as an empty one, which has one empty line.  A very long
+    text is read in parts, and its lines are passed in chunks side by side.
+    Existing columns of these names are replaced.
     """
     others = [c for c in docs.columns if c not in ("score", "good_lines")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            values, length, bounds = line_features(batch.column("text"))
-            quality, good = field.score(with_neighbours(values, bounds), length, bounds)
+            quality, good, bounds = field.read(batch.column("text"))
             lines = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(good.astype(np.float32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(quality), lines], [*others, "score", "good_lines"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1_50
             yield batch.slice(start)
 
 
+def parts(texts: pa.Array, cut: re.Pattern, size: int = 1_500_000) -> Iterator[pa.Array]:
+    """The texts as they are, or a lone long text in parts of about ``size`` characters.
+
+    A part ends at a match of ``cut``, which is left out, so that memory for
+    arrays over characters is bounded wherever matches are.
+    """
+    if len(texts) != 1 or len(texts[0].as_py() or "") <= size:
+        yield texts
+        return
+    text, start = texts[0].as_py(), 0
+    while start <= len(text):
+        found = cut.search(text, start + size)
+        end, after = found.span() if found else (len(text), len(text) + 1)
+        yield pa.array([text[start:end]], pa.large_string())
+        start = after
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and the bounds of each; null counts as empty."""
     filled = column.cast(pa.large_string()).fill_null("")
@@ -107,3 +125,17 @@ def by_position(counts: np.ndarray, offsets: np.ndarray):
     for position, n in enumerate(active):
         rows = order[:n]
         yield rows, offsets[rows] + position
+
+
+def chunks(bounds: np.ndarray, size: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut sequences into chunks of ``size`` items: starts, ends, place in the sequence, and whether it has several.
+
+    Passes that go item by item can then walk all chunks of a very long sequence
+    at once, after a first walk has found the state that each hands to the next.
+    """
+    count = np.diff(bounds)
+    number = -(-count // size)
+    owner = np.repeat(np.arange(len(count)), number)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+    start = bounds[:-1][owner] + place * size
+    return start, np.minimum(start + size, bounds[1:][owner]), place, number[owner] > 1
