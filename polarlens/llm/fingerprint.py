@@ -5,8 +5,8 @@ A text is a tree: sections (separated by an empty line) hold paragraphs
 equal roots mean equal texts, and the nodes that differ show where two versions
 of a document diverge.
 
-A piece ends where the hash of a word and the one before it says so.  Pieces
-therefore line up again soon after an insertion, in any language.
+A piece ends after a word whose own hash says so.  Pieces therefore line up again
+soon after an insertion, in any language.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words with the space after them; each letter of a script without spaces is a word of its own.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[^ {UNSPACED}]{{1,64}} ?|[ {UNSPACED}]"
-# One word in so many ends a piece, on average, and fewer of those with one letter, as their pieces would be very short.
-WORDS_A_PIECE, LETTERS_A_PIECE = 4, 16
+# One word in so many ends a piece, on average.
+WORDS_A_PIECE = 4
+# Scripts without spaces between words (Thai, Lao, Burmese, Khmer, kana and Han) have
+# pieces that end after common signs of theirs, or after 64 characters.
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
+UNSPACED_PIECE = r"(?d).{0,63}?[、。，的のはาเ်្]|.{1,64}"
 
 
 def _node(children: Column) -> Column:
@@ -36,14 +37,14 @@ def merkle_tree(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
-    def ended(word: Column, before: Column) -> Column:
+    def ended(word: Column) -> Column:
         """The word, and a line end if a piece ends with it."""
-        one_in = F.when(F.length(word) > 1, WORDS_A_PIECE).otherwise(LETTERS_A_PIECE)
-        return F.when(F.pmod(F.xxhash64(before, word), one_in) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+        return F.when(F.pmod(F.xxhash64(word), F.lit(WORDS_A_PIECE)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
 
     def pieces(paragraph: Column) -> Column:
-        words = F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))
-        cut = F.split(F.array_join(F.zip_with(words, F.concat(F.array(F.lit("")), words), ended), ""), "\n")
+        by_words = F.split(F.array_join(F.transform(F.split(paragraph, " ", -1), ended), " "), "\n", -1)
+        by_signs = F.regexp_extract_all(paragraph, F.lit(UNSPACED_PIECE), F.lit(0))
+        cut = F.when(F.rlike(paragraph, F.lit(UNSPACED)), by_signs).otherwise(by_words)
         return F.transform(F.filter(cut, lambda p: p != ""), lambda p: F.xxhash64(p))
 
     leaves = F.transform(F.split(text, "\n\n", -1), lambda s: F.transform(F.split(s, "\n", -1), pieces))
