@@ -5,6 +5,9 @@ of its neighbours, and rewards equal labels of adjacent lines.  The probability
 that each line is good, from a forward and a backward pass, is averaged over
 the document with line lengths as weights and calibrated to the share of good
 documents.
+
+Only documents are labelled.  Which of their lines are good is hidden: a good
+document is mostly good text, and a bad one may hold good lines beside bad ones.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from polarlens.llm.text_arrays import NOT_BLANK, SpanHash, by_position, chunks,
 KINDS = {"upper": range(65, 91), "digit": range(48, 58), "mark": b"#$%&*|<>{}[]\\^~=_@+", "stop": b"!?", "comma": b".,;:'\"()-"}
 WORDS = SpanHash(23)
 N_FEATURES = 12
+MOST_GOOD = (0.5, 0.95)  # a bad document has at most the first share of good text, a good one at least the second
 LINE_END = re.compile("\n")
 
 
@@ -145,8 +149,39 @@ class LineField:
         own[inner - 1] += said[inner, 2]
         return *self.score(own, length, bounds), bounds
 
+    def _expect(self, own: np.ndarray, bounds: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability that each line is good, and that the ``inner`` ones and the lines before them are both bad or both good."""
+        odds, before, after = self.marginals(own, bounds)
+        left, right = (own + before)[inner - 1], (own + after)[inner]
+        table = np.stack([np.full(len(inner), self.stay[0]), right, left, left + right + self.stay[1]])
+        table = np.exp(table - table.max(0))
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30))), table[[0, 3]] / table.sum(0)
+
+    def _agreeing(self, own: np.ndarray, length: np.ndarray, bounds: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """``own``, moved by one amount for each document so far that its share of good text agrees with its label.
+
+        This is the nearest distribution over line labels that keeps the bound
+        (posterior regularisation: Ganchev et al., 2010).
+        """
+        document = np.repeat(np.arange(len(label)), np.diff(bounds))
+        weight = (length + 1) / np.bincount(document, length + 1)[document]
+        near, far = np.zeros(len(label)), np.where(label == 1, 20.0, -20.0)
+        move = near
+        for _ in range(14):
+            odds = self.marginals(own + move[document], bounds)[0]
+            share = np.bincount(document, weight / (1 + np.exp(-np.clip(odds, -30, 30))))
+            agrees = np.where(label == 1, share >= MOST_GOOD[1], share <= MOST_GOOD[0])
+            near, far = np.where(agrees, near, move), np.where(agrees, move, far)
+            move = (near + far) / 2
+        return own + far[document]
+
     def fit(self, features: np.ndarray, length: np.ndarray, bounds: np.ndarray, label: np.ndarray, steps: int = 250) -> None:
-        """Maximise the likelihood of line labels, which each document hands to its lines, then calibrate."""
+        """Maximise the likelihood of the document labels, then calibrate.
+
+        In the first half of the steps, lines take their document's label, which says
+        nothing of adjacent lines, so each counts for itself.  From then on, lines take
+        what the field expects within the bounds of that label.
+        """
         counts = np.diff(bounds)
         y = np.repeat(label, counts).astype(float)
         first = np.zeros(len(y), bool)
@@ -155,18 +190,17 @@ class LineField:
         value = np.concatenate([self.weights, self.stay])
         mean, square = np.zeros_like(value), np.zeros_like(value)
         inner = np.flatnonzero(~first)
+        seen = np.stack([(1 - y[inner]) * (1 - y[inner - 1]), y[inner] * y[inner - 1]])
         for step in range(1, steps + 1):
             self.weights, self.stay = value[:-2], value[-2:]
             own = features @ self.weights
-            odds, before, after = self.marginals(own, bounds)
-            good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-            left, right = (own + before)[inner - 1], (own + after)[inner]
-            table = np.stack([np.full(len(inner), self.stay[0]), right, left, left + right + self.stay[1]])
-            table = np.exp(table - table.max(0))
-            both = table[[0, 3]] / table.sum(0)
-            seen = np.stack([(1 - y[inner]) * (1 - y[inner - 1]), y[inner] * y[inner - 1]])
+            if step > steps // 2 and step % 10 == 0:
+                y, seen = self._expect(self._agreeing(own, length, bounds, label), bounds, inner)
+            good, both = self._expect(own, bounds, inner)
             slope = np.concatenate([features.T @ (weight * (y - good)), ((seen - both) * weight[inner]).sum(1)]) / weight.sum()
             slope -= 1e-4 * value
+            if step <= steps // 2:
+                slope[-2:] = 0
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             value = value + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         self.weights, self.stay = value[:-2], value[-2:]
