@@ -18,6 +18,7 @@ from polarlens.operators import dynamics
 from polarlens.operators import graph as G
 from polarlens.operators import hashtags as H
 from polarlens.operators import learning as L
+from polarlens.operators import modules as M
 from polarlens.operators import quality as Q
 from polarlens.operators import similarity as S
 from polarlens.operators.selection import select_by_hashtag as _select
@@ -382,6 +383,11 @@ def co_use_cores(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> D
     return G.co_use_cores(_cooccurrence(spark, source, rules))
 
 
+def hashtag_modules(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Closely knit themes of hashtags, also where one popular hashtag connects them all."""
+    return M.hashtag_modules(_cooccurrence(spark, source, rules))
+
+
 def hashtag_pagerank(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weighted PageRank of hashtags in the co-use graph, with global ranks."""
     return G.hashtag_pagerank(_cooccurrence(spark, source, rules))
