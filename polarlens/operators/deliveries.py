@@ -87,3 +87,27 @@ def tweets_at(versions: DataFrame, seq: int) -> DataFrame:
     return versions.where(
         (F.col("valid_from").isNull() | (F.col("valid_from") <= seq)) & (F.col("valid_until").isNull() | (F.col("valid_until") > seq))
     ).select(F.col("post_id").alias("id"), "content", "author_id", "happened_at")
+
+
+def topic_removals(tweets: DataFrame, links: DataFrame, versions: DataFrame, threshold: float) -> DataFrame:
+    """Per topic, how many of its tweets a later delivery edited or removed, and how many of those were extreme.
+
+    ``tweets`` hold text and score as first collected, and ``versions`` the latest
+    state of each delivered post.  An edit that was undone since does not count.
+    """
+    latest = versions.select("id", F.col("content").alias("latest"), "removed")
+    seen = tweets.join(latest, "id").select(
+        F.col("id").alias("tweet_id"),
+        F.lit(True).alias("seen"),
+        "removed",
+        (~F.col("removed") & ~F.col("content").eqNullSafe(F.col("latest"))).alias("edited"),
+        (F.abs("compound") > threshold).alias("extreme"),
+    )
+    return links.join(seen, "tweet_id", "left").groupBy("conspiracy_id").agg(
+        F.count(F.lit(1)).alias("tweet_count"),
+        F.count_if("seen").alias("seen_count"),
+        F.count_if("edited").alias("edited_count"),
+        F.count_if("removed").alias("removed_count"),
+        F.count_if("extreme").alias("seen_extreme_count"),
+        F.count_if(F.col("extreme") & F.col("removed")).alias("removed_extreme_count"),
+    )

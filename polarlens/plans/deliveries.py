@@ -90,6 +90,13 @@ def refresh_analysis_job(spark: SparkSession, source, target: str | None = None,
     return both.where("old_tweet_count != new_tweet_count or old_extreme_count != new_extreme_count")
 
 
+def topic_removals(spark: SparkSession, source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per topic, how many of the tweets first collected were later edited or removed, and how many of those were extreme."""
+    first = Analysis.from_source(spark, source, rules)
+    versions = D.latest_versions(read_table(spark, source, "new_posts"))
+    return D.topic_removals(first.tweets, first.links, versions, rules.threshold)
+
+
 def corpus_at_delivery(spark: SparkSession, source, target: str | None = None, upto: int | None = None) -> DataFrame:
     """Store all versions of all posts, and the corpus as it was after the delivery ``upto`` (the last one unless given)."""
     target = target or store.default_target(spark, source)
