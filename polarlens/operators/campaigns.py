@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polarlens.functions.text import lower_per_char, retweeted_handle
 from polarlens.operators.graph import weighted_pagerank
-from polarlens.operators.similarity import jaccard_groups, overlap_groups, shingle_rows
+from polarlens.operators.similarity import jaccard_groups, overlap_groups, shingle_sets
 from polarlens.sources.store import frozen
 
 
@@ -19,7 +19,7 @@ def campaign_tweets(tweets: DataFrame, cleaned: DataFrame, threshold: float = 0.
     ``threshold``; chains of them form a group.  Groups with fewer tweets or
     known authors than asked for are no campaigns.
     """
-    groups = jaccard_groups(shingle_rows(cleaned), threshold).select(F.col("key").alias("id"), F.col("group").alias("campaign_id"))
+    groups = jaccard_groups(shingle_sets(cleaned), threshold).select(F.col("key").alias("id"), F.col("group").alias("campaign_id"))
     sizes = groups.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_tweets)
     members = groups.join(sizes, "campaign_id", "left_semi").join(tweets.select("id", "author_id", "happened_at"), "id")
     authors = members.groupBy("campaign_id").agg(F.count_distinct("author_id").alias("n")).where(F.col("n") >= min_authors)
