@@ -222,6 +222,63 @@ def compare_block(width: int, percent: int):
     return links
 
 
+def _parts(members: DataFrame) -> DataFrame:
+    """``(band, block, parts, copies)``: how many parts each block is dealt into, and how often its documents are sent in all."""
+    parts = F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count(F.lit(1)) / PART_DOCUMENTS)).cast("int")
+    return members.groupBy("band", "block").agg(parts.alias("parts"), (F.count(F.lit(1)) * parts).alias("copies"))
+
+
+def _smaller_blocks(near: DataFrame, members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` with large blocks replaced by the documents around each meeting point, where that sends fewer copies.
+
+    Common phrases chain documents into ever larger blocks that have little in
+    common.  Documents with one key lead to the same document in at most two steps,
+    so those that do are all that must be compared.
+    """
+    large = frozen(members.join(parts.where("parts > 1"), ["band", "block"]).select("band", "block", "id", "n", "copies"))
+    if large.isEmpty():
+        return members
+    steps = near.join(large.select("band", "id"), ["band", "id"], "left_semi").distinct()
+    second = steps.select("band", F.col("id").alias("other"), F.col("other").alias("point"))
+    around = (
+        steps.select("band", "id", F.col("other").alias("point"))
+        .unionByName(steps.join(second, ["band", "other"]).select("band", "id", "point"))
+        .unionByName(large.select("band", "id", F.col("id").alias("point")))
+        .distinct()
+    )
+    alone = around.groupBy("band", "point").count().where("count > 1").select("band", "point")
+    points = frozen(around.join(alone, ["band", "point"], "left_semi").join(large, ["band", "id"]))
+    inside = points.select("band", F.col("point").alias("block"), "id", "n")
+    whole = points.select("band", F.col("point"), F.col("block").alias("whole"), F.col("copies").alias("before")).distinct()
+    cost = _parts(inside).withColumnRenamed("block", "point").join(whole, ["band", "point"])
+    split = frozen(cost.groupBy("band", "whole").agg(F.sum("copies").alias("after"), F.first("before").alias("before"))
+                   .where("after < before").select("band", F.col("whole").alias("block")))
+    taken = points.join(split, ["band", "block"], "left_semi").select("band", F.col("point").alias("block"), "id", "n")
+    return members.join(split, ["band", "block"], "left_anti").select("band", "block", "id", "n").unionByName(taken)
+
+
+def meetings(near: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(id, band, block, low, high)``: the tasks in which each document is compared with others.
+
+    ``near`` leads each document with a key to one that has the same key, in one or
+    two steps ``(id, other, band)``; ``sizes`` holds each set's size ``n``.
+    """
+    # Sets meet only in the band of the larger one, so each band has blocks of its own.
+    ends = near.select(F.struct("band", "id").alias("a"), F.struct("band", F.col("other").alias("id")).alias("b"))
+    blocks = connected_components(ends, "a", "b").select("node.*", F.col("component.id").alias("block"))
+    members = frozen(blocks.join(sizes, "id").select("band", "block", "id", "n"))
+    members = _smaller_blocks(near, members, _parts(members))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    # A block too large for one task is dealt into parts, and each two parts meet in one task.
+    return (
+        members.join(_parts(members), ["band", "block"])
+        .withColumn("part", part)
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 or part != with")
+        .select("id", "band", "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+    )
+
+
 def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -250,24 +307,10 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     for side in ("id", "other"):
         name = first.select(F.col("id").alias(side), "first")
         near = near.join(name, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    # Sets meet only in the band of the larger one, so each band has blocks of its own.
-    ends = near.select(F.struct("band", "id").alias("a"), F.struct("band", F.col("other").alias("id")).alias("b"))
-    blocks = connected_components(ends, "a", "b").select("node.*", F.col("component.id").alias("block"))
     sizes = found.where(f"kind = {DOCUMENT}").groupBy("id").agg(F.max("n").alias("n"))
-    members = blocks.join(sizes, "id")
-    parts = members.groupBy("band", "block").agg(
-        F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count(F.lit(1)) / PART_DOCUMENTS)).cast("int").alias("parts")
-    )
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    # A block too large for one task is dealt into parts, and each two parts meet in one task.
-    pairs = (
-        members.join(parts, ["band", "block"])
-        .withColumn("part", part)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 or part != with")
-        .select(F.col("id").alias("doc_id"), "band", "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
-    )
-    linked = texts.join(pairs, "doc_id").groupBy("band", "block", "low", "high").applyInArrow(compare_block(width, percent), "id long, other long")
+    pairs = meetings(near, sizes).withColumnRenamed("id", "doc_id")
+    linked = frozen(texts.join(pairs, "doc_id").groupBy("band", "block", "low", "high").applyInArrow(compare_block(width, percent), "id long, other long"))
+    release_shuffles(docs.sparkSession)
     groups = connected_components(same.unionByName(linked), "id", "other")
     every = found.where(f"kind = {DOCUMENT}").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
     return every.join(groups, every["id"] == groups["node"], "left").select(

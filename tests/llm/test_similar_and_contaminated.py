@@ -91,3 +91,20 @@ def test_items_in_several_blocks_give_the_same_result(spark):
     items = spark.createDataFrame(tests, "item_id long, text string")
     one, several = (sorted(map(repr, find_contamination(docs, items, keep_text=True, block_words=n).collect())) for n in (10_000, 100))
     assert one == several and len(one) == 54
+
+
+def test_a_long_chain_of_documents_is_not_compared_as_a_whole(spark, monkeypatch):
+    from polarlens.llm import jaccard_join
+
+    monkeypatch.setattr(jaccard_join, "PART_DOCUMENTS", 100)
+    near = spark.range(1, 3000).selectExpr("id", "id - 1 - id % 2 as other", "3 as band").where("other >= 0")
+    sizes = spark.range(3000).selectExpr("id", "10L as n")
+    rows = jaccard_join.meetings(near, sizes).collect()
+    # All parts of the chain with all others would send each document about 30 times.
+    assert len(rows) < 6 * 3000
+    places = {}
+    for r in rows:
+        places.setdefault(r.id, set()).add((r.block, r.low, r.high))
+    up = {r.id: r.other for r in near.collect()}
+    for a, b in up.items():
+        assert places[a] & places[b] and (b not in up or places[a] & places[up[b]])
