@@ -6,8 +6,11 @@ cut into more than ``k`` parts, the sets agree on some of the parts, and a
 signature for each part (or each pair of parts, for small sets) meets its twin.
 Sets are handled by bands of size, so ``k`` fits the sets that it is used for.
 
-Sets that share signatures of a band form blocks.  Each block is compared exactly,
-and only links that connect a group leave a task, never all its pairs.
+Sets that share signatures of a band form blocks.  Common phrases chain sets into
+blocks that grow faster than their number, so large blocks are first split by a
+short digest of each set, which rules out unlike sets and no similar ones.  Each
+block is then compared exactly, and only links that connect a group leave a task,
+never all its pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from polarlens.sources.store import frozen
 # One side of a comparison holds about so many n-grams and documents, so that a task needs tens of MB.
 PART_SHINGLES = 400_000
 PART_DOCUMENTS = 1_500
+# Of the digests of sets, a few MB.
+PART_DIGESTS = 8_000
+DIGESTED_SHINGLES = 16_000_000
 WORDS = SpanHash(11, UPPER_AS_LOWER)
 DOCUMENT, SAME, CANDIDATE = 0, 1, 2
 
@@ -94,6 +100,11 @@ class Bands:
             self._agreeing[band] = agree
         return self._agreeing[band]
 
+    def digest_words(self, band: int) -> int:
+        """64-bit words of a digest for sets of the band; a power of two, so that longer digests fold to it."""
+        self.differences(band)
+        return 1 << max((self.highs[band] - 1).bit_length() - 6, 0)
+
     def edges(self, parts: int) -> np.ndarray:
         """Bounds that cut the 64-bit hashes into equal parts."""
         if parts not in self._edges:
@@ -125,7 +136,13 @@ def signatures(grams: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(out), np.concatenate(of)
 
 
-LINKS = "kind int, key long, id long, other long, n long"
+def digest(grams: np.ndarray, words: int) -> np.ndarray:
+    """Bits that each tell whether an odd number of elements falls on it; sets that differ in k elements differ in k bits at most."""
+    places = (grams & np.uint64(64 * words - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * words) & 1, bitorder="little").view(np.uint64)
+
+
+LINKS = "kind int, key long, id long, other long, n long, digest binary"
 
 
 def signature_rows(width: int, percent: int):
@@ -143,6 +160,7 @@ def signature_rows(width: int, percent: int):
             ids = np.where(known, ids, 0).astype(np.int64)
             sizes = np.zeros(len(ids), np.int64)
             sets: dict[tuple[int, int], int] = {}
+            digests: list[bytes | None] = [None] * len(ids)
             same, keys, levels, owners = [], [], [], []
             for i, grams in enumerate(shingle_sets(batch.column("text"), width)):
                 sizes[i] = len(grams)
@@ -154,6 +172,8 @@ def signature_rows(width: int, percent: int):
                     same.append((ids[i], ids[first]))
                     continue
                 key, level = signatures(grams, bands)
+                # The set may also be the smaller partner in the next band.
+                digests[i] = digest(grams, bands.digest_words(bands.of(len(grams)) + 1)).tobytes()
                 keys.append(key)
                 levels.append(level)
                 owners.append(np.full(len(key), ids[i]))
@@ -176,7 +196,8 @@ def signature_rows(width: int, percent: int):
                 arrays = [pa.nulls(len(left), pa.int64()) if c is None else pa.array(c) for c in columns]
                 if kind == DOCUMENT:
                     arrays[2] = pa.array(left, mask=~known)
-                yield pa.RecordBatch.from_arrays(arrays, ["kind", "key", "id", "other", "n"])
+                arrays.append(pa.array(digests, pa.binary()) if kind == DOCUMENT else pa.nulls(len(left), pa.binary()))
+                yield pa.RecordBatch.from_arrays(arrays, ["kind", "key", "id", "other", "n", "digest"])
 
     return rows
 
@@ -222,9 +243,59 @@ def compare_block(width: int, percent: int):
     return links
 
 
-def _parts(members: DataFrame) -> DataFrame:
+def digest_groups(digests: np.ndarray, most: int) -> np.ndarray:
+    """For each digest, the first that leads to it in steps of at most ``most`` different bits."""
+    group = np.full(len(digests), -1)
+    left, columns = np.arange(len(digests)), np.ascontiguousarray(digests.T)
+    for i in range(len(digests)):
+        if group[i] >= 0:
+            continue
+        group[i] = i
+        reached = [i]
+        while reached:
+            own = digests[reached.pop()]
+            differ = np.zeros(len(left), np.int32)
+            for column, word in zip(columns, own):
+                differ += np.bitwise_count(column ^ word)
+            near = left[differ <= most]
+            near = near[group[near] < 0]
+            group[near] = i
+            reached.extend(near.tolist())
+        still = group[left] < 0
+        if 2 * still.sum() < len(left):
+            left, columns = left[still], np.ascontiguousarray(columns[:, still])
+    return group
+
+
+def compare_digests(percent: int):
+    """Links that connect the documents of one block whose digests allow them to be similar."""
+
+    def links(table: pa.Table) -> pa.Table:
+        bands = Bands(percent)
+        band = table.column("band")[0].as_py()
+        words = bands.digest_words(band)
+        ids, digests = [], []
+        for doc_id, data in zip(table.column("id").to_pylist(), table.column("digest").to_pylist()):
+            bits = np.frombuffer(data, np.uint64)
+            while len(bits) > words:
+                bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+            # A shorter digest is that of another text of the document, too short for this band.
+            if len(bits) == words:
+                ids.append(doc_id)
+                digests.append(bits)
+        if not ids:
+            return pa.table({"band": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
+        group = digest_groups(np.array(digests), bands.differences(band))
+        found = np.array(ids, np.int64)
+        away = found != found[group]
+        return pa.table({"band": np.full(int(away.sum()), band, np.int64), "id": found[away], "other": found[group][away]})
+
+    return links
+
+
+def _parts(members: DataFrame, shingles: int | None = None, documents: int | None = None) -> DataFrame:
     """``(band, block, parts, copies)``: how many parts each block is dealt into, and how often its documents are sent in all."""
-    parts = F.ceil(F.greatest(F.sum("n") / PART_SHINGLES, F.count(F.lit(1)) / PART_DOCUMENTS)).cast("int")
+    parts = F.ceil(F.greatest(F.sum("n") / (shingles or PART_SHINGLES), F.count(F.lit(1)) / (documents or PART_DOCUMENTS))).cast("int")
     return members.groupBy("band", "block").agg(parts.alias("parts"), (F.count(F.lit(1)) * parts).alias("copies"))
 
 
@@ -257,26 +328,51 @@ def _smaller_blocks(near: DataFrame, members: DataFrame, parts: DataFrame) -> Da
     return members.join(split, ["band", "block"], "left_anti").select("band", "block", "id", "n").unionByName(taken)
 
 
-def meetings(near: DataFrame, sizes: DataFrame) -> DataFrame:
+def _dealt(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(id, band, block, low, high)``: a block too large for one task is dealt into parts, and each two parts meet in one task."""
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    return (
+        members.join(parts, ["band", "block"])
+        .withColumn("part", part)
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 or part != with")
+        .select("id", "band", "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+    )
+
+
+def _alike(members: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
+    """``members`` with large blocks replaced by groups of documents whose digests allow them to be similar.
+
+    Digests are much shorter than texts, so comparing all of them costs little where sending all texts would not.
+    """
+    large = frozen(members.join(_parts(members).where("parts > 1"), ["band", "block"], "left_semi").select("band", "block", "id", "n"))
+    if large.isEmpty():
+        return members
+    dealt = _dealt(large, _parts(large, DIGESTED_SHINGLES, PART_DIGESTS)).join(digests, "id")
+    links = dealt.groupBy("band", "block", "low", "high").applyInArrow(compare_digests(percent), "band long, id long, other long")
+    ends = links.select(F.struct("band", "id").alias("a"), F.struct("band", F.col("other").alias("id")).alias("b"))
+    groups = connected_components(ends, "a", "b").select("node.*", F.col("component.id").alias("block"))
+    taken = groups.join(large.select("band", "id", "n").distinct(), ["band", "id"]).select("band", "block", "id", "n")
+    rest = members.join(large.select("band", "block").distinct(), ["band", "block"], "left_anti").select("band", "block", "id", "n")
+    return frozen(rest.unionByName(taken).distinct())
+
+
+def meetings(near: DataFrame, sizes: DataFrame, digests: DataFrame | None = None, percent: int = 80) -> DataFrame:
     """``(id, band, block, low, high)``: the tasks in which each document is compared with others.
 
     ``near`` leads each document with a key to one that has the same key, in one or
-    two steps ``(id, other, band)``; ``sizes`` holds each set's size ``n``.
+    two steps ``(id, other, band)``; ``sizes`` holds each set's size ``n``.  With the
+    ``digest`` of each set, documents of large blocks meet only where they may be
+    similar by ``percent`` / 100.
     """
     # Sets meet only in the band of the larger one, so each band has blocks of its own.
     ends = near.select(F.struct("band", "id").alias("a"), F.struct("band", F.col("other").alias("id")).alias("b"))
     blocks = connected_components(ends, "a", "b").select("node.*", F.col("component.id").alias("block"))
     members = frozen(blocks.join(sizes, "id").select("band", "block", "id", "n"))
     members = _smaller_blocks(near, members, _parts(members))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    # A block too large for one task is dealt into parts, and each two parts meet in one task.
-    return (
-        members.join(_parts(members), ["band", "block"])
-        .withColumn("part", part)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 or part != with")
-        .select("id", "band", "block", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
-    )
+    if digests is not None:
+        members = _alike(members, digests, percent)
+    return _dealt(members, _parts(members))
 
 
 def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -297,7 +393,7 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         texts.mapInArrow(signature_rows(width, percent), LINKS)
         .withColumn("other", F.coalesce("other", F.when(F.col("kind") != DOCUMENT, met)))
         .where(f"kind = {DOCUMENT} or id != other")
-        .groupBy("kind", "id", "other", F.when(F.col("kind") != SAME, F.col("n")).alias("n")).agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("kind", "id", "other", F.when(F.col("kind") != SAME, F.col("n")).alias("n"), "digest").agg(F.count(F.lit(1)).alias("rows"))
     )
     release_shuffles(docs.sparkSession)
     same = found.where(f"kind = {SAME}").select("id", "other")
@@ -308,7 +404,8 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         name = first.select(F.col("id").alias(side), "first")
         near = near.join(name, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
     sizes = found.where(f"kind = {DOCUMENT}").groupBy("id").agg(F.max("n").alias("n"))
-    pairs = meetings(near, sizes).withColumnRenamed("id", "doc_id")
+    digests = found.where(f"kind = {DOCUMENT} and digest is not null").select("id", "digest")
+    pairs = meetings(near, sizes, digests, percent).withColumnRenamed("id", "doc_id")
     linked = frozen(texts.join(pairs, "doc_id").groupBy("band", "block", "low", "high").applyInArrow(compare_block(width, percent), "id long, other long"))
     release_shuffles(docs.sparkSession)
     groups = connected_components(same.unionByName(linked), "id", "other")

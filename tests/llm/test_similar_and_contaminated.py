@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from polarlens.llm.decontaminate import SuffixAutomaton, find_contamination, remove_contamination
@@ -108,3 +109,24 @@ def test_a_long_chain_of_documents_is_not_compared_as_a_whole(spark, monkeypatch
     up = {r.id: r.other for r in near.collect()}
     for a, b in up.items():
         assert places[a] & places[b] and (b not in up or places[a] & places[up[b]])
+
+
+def test_unlike_documents_with_a_common_phrase_do_not_meet(spark, monkeypatch):
+    from polarlens.llm import jaccard_join
+
+    monkeypatch.setattr(jaccard_join, "PART_DOCUMENTS", 100)
+    monkeypatch.setattr(jaccard_join, "PART_DIGESTS", 250)
+    random_sets = np.random.default_rng(4)
+    bands = jaccard_join.Bands(80)
+    band = bands.of(300)
+    rows = []
+    for i in range(0, 1000, 2):
+        grams = random_sets.integers(0, 2**63, 310, dtype=np.uint64)
+        # Of each two sets, one has a longer digest, as sets of the next band have.
+        for k, part in enumerate((grams[:300], grams[10:])):
+            rows.append((i + k, jaccard_join.digest(part, bands.digest_words(band) << k).tobytes()))
+    near = spark.range(1, 1000).selectExpr("id", "0L as other", f"{band}L as band")
+    sizes = spark.range(1000).selectExpr("id", "300L as n")
+    met = jaccard_join.meetings(near, sizes, spark.createDataFrame(rows, "id long, digest binary")).collect()
+    # All with all, in ten parts, would send each document nine times.
+    assert sorted((r.id, r.block) for r in met) == [(i, i - i % 2) for i in range(1000)]
