@@ -1,10 +1,8 @@
-"""Column expressions and storage helpers shared by the corpus operators."""
+"""Column expressions and readers shared by the corpus operators."""
 
 from __future__ import annotations
 
-import gc
 from string import ascii_lowercase, ascii_uppercase
-from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +24,3 @@ def lower_ascii(text: Column) -> Column:
 def wide_hash(*cols: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes: equal pairs stand for equal values at any corpus size."""
     return F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that are stored by now.
-
-    Spark removes them when garbage collection finds their plan unused, which
-    can otherwise be long after the disk is needed.  The plan hangs on Python
-    objects first, then on objects of the JVM, which go one after the other.
-    """
-    gc.collect()
-    for _ in range(3):
-        spark.sparkContext._jvm.System.gc()
-        sleep(0.3)

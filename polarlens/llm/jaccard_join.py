@@ -24,10 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polarlens.llm.common import release_shuffles
 from polarlens.llm.text_arrays import NOT_BLANK, UPPER_AS_LOWER, SpanHash, mix, runs, slices, text_bytes
 from polarlens.operators.graph import connected_components
-from polarlens.sources.store import frozen
+from polarlens.sources.store import frozen, release_shuffles
 
 # One side of a comparison holds about so many n-grams and documents, so that a task needs tens of MB.
 PART_SHINGLES = 400_000

@@ -27,9 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polarlens.llm.common import release_shuffles
 from polarlens.llm.text_arrays import SpanHash, mix, slices, text_bytes
-from polarlens.sources.store import frozen
+from polarlens.sources.store import frozen, release_shuffles
 
 LENGTH = 100
 ANCHOR = 24
