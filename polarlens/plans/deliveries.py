@@ -124,6 +124,7 @@ def _campaigns(spark: SparkSession, source, target: str | None, rules: Rules) ->
     files = input_files(spark, source)
 
     def build() -> DataFrame:
+        store.release_shuffles(spark)
         chosen = _selected(merged, rules)
         return campaigns.campaign_tweets(chosen, chosen.select("id", clean_text(F.col("content")).alias("cleaned")))
 
