@@ -5,8 +5,8 @@ do not: modularity weighs the edges inside a module against those that nodes of
 this strength would share by chance.
 
 Nodes move between modules, then whole modules join (Blondel et al., 2008), until
-no single step helps.  Many steps are taken at once, chosen so that together they
-still raise modularity.  A round is a few shuffles keyed by node or module, its
+no single step helps.  Many steps are taken at once, after some bold first rounds
+chosen so that together they still raise modularity.  A round is a few shuffles keyed by node or module, its
 result is checkpointed, and only a few scalars reach the driver.  Tables with a row
 for each node or module are broadcast only while their counted rows are few.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from polarlens.functions.sizing import MAX_BROADCAST_ROWS, has_at_most
 from polarlens.operators.graph import arcs, connected_components
-from polarlens.sources.store import frozen
+from polarlens.sources.store import frozen_round
 
+BOLD_ROUNDS = 12  # first rounds, in which nodes may move together though their joint gain is not certain
 LEAST_GAIN = 1e-10  # steps that raise modularity by less are not taken, so rounding cannot keep a search going
 
 
@@ -54,12 +55,13 @@ def _best_moves(links: DataFrame, state: DataFrame, twice: float, least_gain: fl
     )
 
 
-def _joint_moves(moves: DataFrame, twice: float, least_gain: float, hint: Hint) -> DataFrame:
+def _joint_moves(moves: DataFrame, twice: float, least_gain: float, hint: Hint, bold: bool = False) -> DataFrame:
     """``(node, target)`` of moves that can be made together.
 
     A module either gives nodes or takes them, as its best move does.  A move then
     loses at most what the strength of better moves from and to the same modules
-    costs it.  The best move of all is always among the chosen ones.
+    costs it.  The best move of all is always among the chosen ones.  ``bold`` leaves
+    that loss out of account.
     """
     place = F.struct("gain", "node").alias("place")
     ends = moves.select("module", place, F.lit(False).alias("takes")).unionByName(
@@ -69,6 +71,8 @@ def _joint_moves(moves: DataFrame, twice: float, least_gain: float, hint: Hint)
     givers = roles.where("not takes").select("module")
     takers = roles.where("takes").select(F.col("module").alias("target"), F.lit(True).alias("taker"))
     fitting = moves.join(hint(givers), "module", "left_semi").join(hint(takers), "target", "left").where("target is null or taker")
+    if bold:
+        return fitting.select("node", "target", F.lit(True).alias("moves"))
 
     def better(*keys) -> F.Column:
         order = Window.partitionBy(*keys).orderBy(F.desc("gain"), F.desc("node")).rowsBetween(Window.unboundedPreceding, -1)
@@ -82,27 +86,31 @@ def _joint_moves(moves: DataFrame, twice: float, least_gain: float, hint: Hint)
     )
 
 
-def _settle(links: DataFrame, state: DataFrame, twice: float, least_gain: float) -> tuple[DataFrame, bool]:
+def _settle(links: DataFrame, state: DataFrame, twice: float, least_gain: float, bold_rounds: int = 0) -> tuple[DataFrame, bool]:
     """Move nodes until no move helps; returns the state, and whether any node moved.
 
+    Every round after the first ``bold_rounds`` raises modularity, so the search ends.
+
     Within the search, a module is named by the node that opened it and the round.
     """
     named = state.withColumn("module", F.struct(F.col("module").alias("node"), F.lit(0).alias("round")))
     hint = F.broadcast if has_at_most(state, MAX_BROADCAST_ROWS) else lambda table: table
     turn = 0
     while True:
-        moves = frozen(_best_moves(links, named, twice, least_gain, hint))
-        if moves.isEmpty():
+        moves = _best_moves(links, named, twice, least_gain, hint).persist()
+        if not moves.count():
+            moves.unpersist()
             break
         turn += 1
         fresh = F.struct("node", F.lit(turn).alias("round"))
-        chosen = _joint_moves(moves, twice, least_gain, hint)
+        chosen = _joint_moves(moves, twice, least_gain, hint, turn <= bold_rounds)
         module = F.when(F.col("moves"), F.coalesce("target", fresh)).otherwise(F.col("module"))
-        named = frozen(named.join(hint(chosen), "node", "left").select("node", "strength", module.alias("module")))
+        named = frozen_round(named.join(hint(chosen), "node", "left").select("node", "strength", module.alias("module")))
+        moves.unpersist()
     if not turn:
         return state, False
     names = named.groupBy("module").agg(F.min("node").alias("name"))
-    return frozen(named.join(names, "module").select("node", "strength", F.col("name").alias("module"))), True
+    return frozen_round(named.join(names, "module").select("node", "strength", F.col("name").alias("module"))), True
 
 
 def graph_modules(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b", weight: str = "tweet_count",
@@ -113,22 +121,24 @@ def graph_modules(edges: DataFrame, a: str = "hashtag_a", b: str = "hashtag_b",
     join, so that modularity rises by more than ``least_gain``.  The edges inside
     each module connect it.
     """
-    links = frozen(arcs(edges, a, b, weight).where("src != dst"))
-    state = frozen(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("module", F.col("node")))
+    links = frozen_round(arcs(edges, a, b, weight).where("src != dst"))
+    state = frozen_round(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("module", F.col("node")))
     twice = float(state.agg(F.sum("strength")).first()[0] or 0)
+    bold_rounds = BOLD_ROUNDS
     while twice:
-        state, _ = _settle(links, state, twice, least_gain)
+        state, _ = _settle(links, state, twice, least_gain, bold_rounds)
+        bold_rounds = 0
         home = state.select("node", "module")
         inside = links.join(home.toDF("src", "from"), "src").join(home.toDF("dst", "to"), "dst")
-        between = frozen(inside.groupBy("from", "to").agg(F.sum("weight").alias("weight")).where("from != to").toDF("src", "dst", "weight"))
+        between = frozen_round(inside.groupBy("from", "to").agg(F.sum("weight").alias("weight")).where("from != to").toDF("src", "dst", "weight"))
         whole = state.groupBy("module").agg(F.sum("strength").alias("strength")).select(F.col("module").alias("node"), "strength", "module")
-        joined, any_joined = _settle(between, frozen(whole), twice, least_gain)
+        joined, any_joined = _settle(between, frozen_round(whole), twice, least_gain)
         if any_joined:
-            state = frozen(state.join(joined.select(F.col("node").alias("module"), F.col("module").alias("into")), "module").select("node", "strength", F.col("into").alias("module")))
+            state = frozen_round(state.join(joined.select(F.col("node").alias("module"), F.col("module").alias("into")), "module").select("node", "strength", F.col("into").alias("module")))
             continue
         # Splitting a module that its own edges do not connect always raises modularity.
         pieces = connected_components(inside.where("from = to"), "src", "dst").select("node", "component")
-        parted = frozen(state.join(pieces, "node", "left").select("node", "strength", F.coalesce("component", "node").alias("piece"), "module"))
+        parted = frozen_round(state.join(pieces, "node", "left").select("node", "strength", F.coalesce("component", "node").alias("piece"), "module"))
         if parted.where("piece != module").isEmpty():
             break
         state = parted.select("node", "strength", F.col("piece").alias("module"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from polarlens.operators.modules import hashtag_modules
+from polarlens.sources.store import frozen_round
 
 
 def modularity(edges: dict, module: dict) -> float:
@@ -67,3 +70,12 @@ def test_no_single_step_raises_modularity(spark):
 
 def test_a_graph_without_edges_has_no_modules(spark):
     assert hashtag_modules(spark.createDataFrame([], "hashtag_a long, hashtag_b long, tweet_count long")).isEmpty()
+
+
+def test_the_estimated_size_of_a_loops_state_does_not_grow(spark):
+    state = spark.range(50).withColumn("n", F.lit(1))
+    for _ in range(6):
+        sums = state.groupBy("id").agg(F.sum("n").alias("more"))
+        state = frozen_round(state.join(sums, "id").select("id", F.col("more").alias("n")))
+    plan = state._jdf.queryExecution().optimizedPlan()
+    assert state.count() == 50 and plan.stats().sizeInBytes() < 100_000
