@@ -22,9 +22,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarlens.sources.store import frozen
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
@@ -110,25 +112,31 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def calibration(raw: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+def calibration(raw: np.ndarray, label: np.ndarray, count: np.ndarray | float = 1.0) -> tuple[float, float]:
     """Slope and offset of the logistic curve that fits the labels best, which are drawn in a little from 0 and 1."""
-    ones = label.sum()
-    aim = np.where(label, (ones + 1) / (ones + 2), 1 / (len(label) - ones + 2))
+    count = np.broadcast_to(count, len(label))
+    ones = (label * count).sum()
+    aim = np.where(label, (ones + 1) / (ones + 2), 1 / (count.sum() - ones + 2))
     x = np.stack([raw, np.ones(len(raw))], 1)
 
     def loss(w: np.ndarray) -> float:
-        return float((np.logaddexp(0, x @ w) - aim * (x @ w)).sum())
+        return float((count * (np.logaddexp(0, x @ w) - aim * (x @ w))).sum())
 
     w = np.zeros(2)
     for _ in range(50):
         p = logistic(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (p - aim))
+        step = np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (count * (p - aim)))
         while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
             step = step / 2
         w = w - step
     return float(w[0]), float(w[1])
 
 
+def set_aside(windows: list[str]) -> np.ndarray:
+    """Whether each window is held out, by its token, so that all windows of one token are on the same side."""
+    return np.array([zlib.crc32(w[BEFORE : BEFORE + 8].lower().encode("utf-8", "surrogatepass")) % 4 == 0 for w in windows], bool)
+
+
 @dataclass
 class CharacterNetwork:
     """One convolution over characters, the maximum and mean of each filter, and a logistic output."""
@@ -153,10 +161,38 @@ class CharacterNetwork:
         pooled = np.concatenate([active.max(1), active.mean(1), np.ones((len(x), 1))], 1)
         return patches, active, pooled, logistic(pooled @ self.out)
 
+    def raw(self, windows: list[str]) -> np.ndarray:
+        parts = [self._forward(encode(windows[i : i + 512]))[2] @ self.out for i in range(0, len(windows), 512)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
     def score(self, windows: list[str]) -> np.ndarray:
         """Calibrated probability of each window to hold a secret, among windows mixed as in training."""
-        parts = [self._forward(encode(windows[i : i + 512]))[2] @ self.out for i in range(0, len(windows), 512)]
-        return logistic(np.concatenate(parts) * self.scale[0] + self.scale[1]) if parts else np.zeros(0)
+        return logistic(self.raw(windows) * self.scale[0] + self.scale[1])
+
+    def descend(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 0.01) -> None:
+        """One step of gradient descent for each batch of encoded windows, labels and weights."""
+        values = [self.filters, self.bias, self.out]
+        moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
+        for step, (x, label, weight) in enumerate(batches, 1):
+            patches, active, pooled, p = self._forward(x)
+            error = (p - label) * weight / len(x)
+            n = len(self.bias)
+            top = (active == active.max(1, keepdims=True)) / np.maximum((active == active.max(1, keepdims=True)).sum(1, keepdims=True), 1)
+            back = error[:, None, None] * (top * self.out[:n] + self.out[n : 2 * n] / active.shape[1]) * (active > 0)
+            slopes = [np.einsum("bpk,bpf->kf", patches, back, optimize=True), back.sum((0, 1)), pooled.T @ error + 1e-4 * self.out]
+            for value, slope, (mean, square) in zip(values, slopes, moments):
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+    def settle(self, raw: np.ndarray, label: np.ndarray, count: np.ndarray | float, recall: float) -> None:
+        """Calibrate on held-out outputs and set the threshold that keeps ``recall`` of their findings."""
+        self.scale = calibration(raw, label, count)
+        found = logistic(raw * self.scale[0] + self.scale[1])[label == 1]
+        order = np.argsort(found)
+        reached = np.cumsum(np.broadcast_to(count, len(label))[label == 1][order])
+        # What is more likely a secret than not counts, and whatever else the recall requires.
+        self.threshold = min(0.5, float(found[order][np.searchsorted(reached, (1 - recall) * reached[-1], "right")]))
 
     def fit(self, windows: list[str], label: np.ndarray, recall: float, epochs: int = 30) -> None:
         """Train on about three quarters of the tokens; calibrate and set the threshold on the rest.
@@ -166,37 +202,85 @@ class CharacterNetwork:
         """
         x = encode(windows)
         random = np.random.default_rng(7)
-        starts = [w[BEFORE : BEFORE + 8].lower().encode("utf-8", "surrogatepass") for w in windows]
-        aside = np.array([zlib.crc32(s) % 4 == 0 for s in starts])
+        aside = set_aside(windows)
         held, own = np.flatnonzero(aside), np.flatnonzero(~aside)
         if min(len(set(label[held])), len(set(label[own]))) < 2:
             held, own = np.arange(len(label)), np.arange(len(label))
-        values = [self.filters, self.bias, self.out]
-        moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         balance = np.where(label, 0.5 / max(label.mean(), 1e-3), 0.5 / max(1 - label.mean(), 1e-3))
-        step = 0
-        for _ in range(epochs):
-            random.shuffle(own)
-            for at in np.array_split(own, max(1, len(own) // 64)):
-                patches, active, pooled, p = self._forward(x[at])
-                error = (p - label[at]) * balance[at] / len(at)
-                n = len(self.bias)
-                top = (active == active.max(1, keepdims=True)) / np.maximum((active == active.max(1, keepdims=True)).sum(1, keepdims=True), 1)
-                back = error[:, None, None] * (top * self.out[:n] + self.out[n : 2 * n] / active.shape[1]) * (active > 0)
-                slopes = [np.einsum("bpk,bpf->kf", patches, back, optimize=True), back.sum((0, 1)), pooled.T @ error + 1e-4 * self.out]
-                step += 1
-                for value, slope, (mean, square) in zip(values, slopes, moments):
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope**2 - square)
-                    value -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        self.scale = calibration(np.concatenate([self._forward(x[at])[2] @ self.out for at in np.array_split(held, len(held) // 512 + 1)]), label[held])
-        found = np.sort(self.score([windows[i] for i in held if label[i]]))
-        # What is more likely a secret than not counts, and whatever else the recall requires.
-        self.threshold = min(0.5, float(found[int((1 - recall) * len(found))]))
+
+        def batches():
+            for _ in range(epochs):
+                random.shuffle(own)
+                for at in np.array_split(own, max(1, len(own) // 64)):
+                    yield x[at], label[at], balance[at]
+
+        self.descend(batches())
+        self.settle(self.raw([windows[i] for i in held]), label[held], 1.0, recall)
+
+
+def learn_from_all(network: CharacterNetwork, examples: DataFrame, counts: dict[int, int], most: int, recall: float, passes: int = 3) -> None:
+    """Train a network further on every example, and calibrate it on every held-out one.
+
+    In a pass, each task goes once through its own examples, and the networks of all
+    tasks are averaged.  A kind weighs as much as ``most`` examples at most, however
+    many there are.
+    """
+    mass = {k: min(n, most) for k, n in counts.items()}
+    other = sum(m for k, m in mass.items() if k != FINDING)
+    total = sum(counts.values())
+    weight = np.zeros(3)
+    for k, n in counts.items():
+        weight[k] = total / n * (0.5 if k == FINDING else 0.5 * mass[k] / other)
+    tasks = total // 50_000 + 1
+    dealt = frozen(examples.repartition(tasks, "window").sortWithinPartitions(F.xxhash64("window"), "window", "kind"))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = CharacterNetwork(network.filters.copy(), network.bias.copy(), network.out.copy(), span=network.span)
+        seen = 0
+
+        def steps():
+            nonlocal seen
+            for batch in batches:
+                windows, kinds = batch.column("window").to_pylist(), batch.column("kind").to_numpy()
+                kept = np.flatnonzero(~set_aside(windows))
+                seen += len(kept)
+                for at in np.array_split(kept, max(1, len(kept) // 64)) if len(kept) else ():
+                    yield encode([windows[i] for i in at]), (kinds[at] == FINDING).astype(int), weight[kinds[at]]
+
+        own.descend(steps(), 0.002)
+        if seen:
+            # Whole numbers add up to the same sum in any order.
+            values = np.rint(np.concatenate([own.filters.ravel(), own.bias, own.out]) * 2**30).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = batch.column("window").to_pylist()
+            level = np.floor(np.clip(network.raw(windows), -30, 30) * 100).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(set_aside(windows)), pa.array(level)], ["kind", "aside", "level"])
+
+    for _ in range(passes):
+        sums = dealt.mapInArrow(learn, "place long, value long").groupBy("place").agg(F.sum("value").alias("value"), F.count("value").alias("n"))
+        rows = sorted(sums.collect())
+        if rows:
+            values = np.array([r["value"] / r["n"] / 2**30 for r in rows])
+            cuts = np.cumsum([network.filters.size, network.bias.size])
+            filters, network.bias, network.out = np.split(values, cuts)
+            network.filters = filters.reshape(network.filters.shape)
+    levels = dealt.mapInArrow(outputs, "kind int, aside boolean, level int").groupBy("kind", "aside", "level").count().orderBy("kind", "aside", "level").collect()
+    held = [r for r in levels if r["aside"]]
+    if len({r["kind"] == FINDING for r in held}) < 2:
+        held = levels
+    label = np.array([int(r["kind"] == FINDING) for r in held])
+    count = np.array([r["count"] * mass[r["kind"]] / counts[r["kind"]] for r in held])
+    network.settle(np.array([r["level"] / 100 for r in held]), label, count, recall)
 
 
 def train(docs: DataFrame, sample: int = 2000, recall: float = 0.95) -> CharacterNetwork | None:
-    """Train a network on at most ``sample`` findings, ordinary tokens and pieces of prose each, picked by hash.
+    """Train a network on all findings, ordinary tokens and pieces of prose.
+
+    It starts from at most ``sample`` of each, picked by hash.  If there are more,
+    every example then trains it further, and all held-out ones set its threshold.
 
     ``recall`` is the share of held-out findings that the threshold keeps at least.
     Returns None if the texts have no finding, or neither ordinary tokens nor prose.
@@ -222,14 +306,17 @@ def train(docs: DataFrame, sample: int = 2000, recall: float = 0.95) -> Characte
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(windows, pa.string())], ["kind", "window"])
 
     rows = docs.select("text").where("text is not null").mapInArrow(examples, "kind int, window string")
-    order = F.xxhash64("window"), F.col("window")
-    first = F.row_number().over(Window.partitionBy("kind").orderBy(*order))
-    found = rows.distinct().withColumn("number", first).where(F.col("number") <= sample).orderBy("kind", "number").collect()
+    known = frozen(rows.distinct())
+    counts = {r["kind"]: r["count"] for r in known.groupBy("kind").count().collect()}
+    first = [known.where(F.col("kind") == k).orderBy(F.xxhash64("window"), "window").limit(sample) for k in sorted(counts)]
+    found = [r for part in first for r in part.collect()]
     labels = np.array([int(r["kind"] == FINDING) for r in found])
     if len(set(labels)) < 2:
         return None
     network = CharacterNetwork.fresh()
     network.fit([r["window"] for r in found], labels, recall)
+    if len(found) < sum(counts.values()):
+        learn_from_all(network, known, counts, sample, recall)
     return network
 
 
