@@ -168,7 +168,9 @@ def stream_weekly_topic_stats(tweets: DataFrame, corpus: Corpus, target: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_folded(spark, target, name, batch_id, checkpoint):
             return
-        fresh = _weekly_counts(score_batch(batch, corpus, rules), corpus, rules)
+        # Links and counts both read the scores, so they are stored instead of scoring every text twice.
+        scored = store.frozen(score_batch(batch, corpus, rules).select("id", "happened_at", "compound"))
+        fresh = _weekly_counts(scored, corpus, rules)
         previous = store.latest_commit(spark, target, name)
         merged = fresh
         if previous is not None:
